@@ -1,0 +1,19 @@
+"""Size checks that decide when a join side may be broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be shipped to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it below ``limit`` rows.
+
+    Past the limit the side is returned unmarked and the join falls back to a
+    shuffle join (which adaptive execution may still convert at runtime).
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
