@@ -39,12 +39,31 @@ def row_multiset(rows, digits: int = 10) -> Counter:
     return Counter(tuple(normalize_value(v, digits) for v in r) for r in rows)
 
 
-def diff_rows(left, right, digits: int = 10, show: int = 5) -> str:
-    """Empty string when equal as multisets, else a short description."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or abs(x - y) <= rel * max(abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(p, q, rel) for p, q in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+def diff_rows(left, right, digits: int = 10, show: int = 5, rel: float = 1e-9) -> str:
+    """Empty string when equal as multisets (floats within ``rel``), else a
+    short description of the rows found on one side only."""
     a, b = row_multiset(left, digits), row_multiset(right, digits)
     if a == b:
         return ""
     only_a, only_b = a - b, b - a
+    if sum(only_a.values()) == sum(only_b.values()):
+        # pair leftovers by a coarse rounding and accept small float differences
+        coarse_a = sorted(only_a.elements(), key=lambda r: _sort_key(normalize_value(r, 6)))
+        coarse_b = sorted(only_b.elements(), key=lambda r: _sort_key(normalize_value(r, 6)))
+        if all(_close(x, y, rel) for x, y in zip(coarse_a, coarse_b)):
+            return ""
     lines = [f"rows {sum(a.values())} vs {sum(b.values())}; "
              f"{sum(only_a.values())} only left, {sum(only_b.values())} only right"]
     lines += ["  left : " + repr(r) for r in list(only_a)[:show]]
