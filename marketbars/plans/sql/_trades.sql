@@ -2,7 +2,8 @@ dedup AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY trade_id
                                  ORDER BY received_at DESC, price DESC NULLS LAST,
-                                          size DESC NULLS LAST) AS rn
+                                          size DESC NULLS LAST,
+                                          conditions DESC NULLS LAST, venue DESC NULLS LAST) AS rn
     FROM trade_prints) t
   WHERE rn = 1
 ),

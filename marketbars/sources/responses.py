@@ -110,7 +110,7 @@ def latest_usable_per_request(responses: DataFrame,
 def retry_candidates(responses: DataFrame) -> DataFrame:
     """Requests none of whose attempts came back 200 with a JSON object body."""
     parsed = with_parsed_body(responses)
-    success = (F.col("http_status") == 200) & F.col("is_object")
+    success = F.coalesce((F.col("http_status") == 200) & F.col("is_object"), F.lit(False))
     last = F.max(F.struct("requested_at", "response_id", "http_status"))
     return (parsed.groupBy(*REQUEST_KEY)
             .agg(F.count_distinct("response_id").alias("attempts"),
