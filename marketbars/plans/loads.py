@@ -92,9 +92,17 @@ def upsert_bars(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
 
 
 def write_audit(spark: SparkSession, counts: DataFrame, audit_path: str,
-                status: str = "success") -> DataFrame:
-    """Record one audit row per run; a replayed run replaces its own row."""
+                status: str = "success", runs: tuple[str, ...] = ()) -> DataFrame:
+    """Record one audit row per run; a replayed run replaces its own row.
+
+    ``runs`` lists runs that must get a row even when their batch was empty.
+    """
     rows = counts.withColumn("status", F.lit(status)).select(*AUDIT_COLUMNS)
+    if runs:
+        zero = spark.createDataFrame([(r,) for r in runs], "run_date string").select(
+            F.col("run_date").cast("date").alias("run_date"), F.lit(status).alias("status"),
+            *[F.lit(0).cast("bigint").alias(c) for c in AUDIT_COLUMNS[2:]])
+        rows = rows.unionByName(zero.join(rows.select("run_date"), "run_date", "left_anti"))
     overwrite_partitions(rows, audit_path, ("run_date",))
     return spark.read.parquet(audit_path).select(*AUDIT_COLUMNS)
 
