@@ -30,16 +30,16 @@ def day_run_staging(responses: DataFrame, load_time=None) -> DataFrame:
     """Canonical bars of each ticker's latest usable day response per run.
 
     The run is the response's ``range_to``; ``load_time`` stamps the bars
-    (default: the day after the run, at midnight).
+    (default: the day after the run, at midnight).  Bodies are parsed once;
+    the latest response per (ticker, run) is picked with a window over the
+    compact parsed rows (a handful of retries per request), then exploded.
     """
     day = responses.where(F.col("timespan") == "day")
-    chosen = R.latest_usable_per_request(day, key=("ticker", "range_to")).select(
-        "response_id", F.col("range_to").alias("run_date"))
-    bars = R.response_bars(day, "1970-01-01 00:00:00")
+    latest = R.latest_usable_responses(day, key=("ticker", "range_to"))
     stamp = (F.lit(load_time).cast("timestamp_ntz") if load_time is not None
-             else F.date_add("run_date", 1).cast("timestamp_ntz"))
-    staged = bars.join(chosen, "response_id", "inner")
-    return staged.withColumn("aud_ins_dttm", stamp).select(*BAR_COLUMNS, "run_date")
+             else F.date_add("range_to", 1).cast("timestamp_ntz"))
+    bars = R.explode_bars(latest.withColumn("aud_ins_dttm", stamp), carry=("range_to",))
+    return bars.withColumnRenamed("range_to", "run_date").select(*BAR_COLUMNS, "run_date")
 
 
 def _applied_runs(spark: SparkSession, audit_path: str) -> set:

@@ -23,17 +23,28 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def _clustered(df: DataFrame, partition_by: tuple[str, ...], cluster: bool) -> DataFrame:
+    """Gather each output partition's rows into one task before writing, so a
+    partition becomes one file instead of one file per upstream task.  Used for
+    bar-sized tables, whose partitions (one date of bars) are small."""
+    return df.repartition(*partition_by) if partition_by and cluster else df
+
+
+def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                    cluster: bool = True) -> None:
     """Replace the whole table at ``path``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = (_clustered(df, partition_by, cluster).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
+                         cluster: bool = True) -> None:
     """Replace only the partitions that ``df`` holds rows for (idempotent per key)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_clustered(df, partition_by, cluster).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

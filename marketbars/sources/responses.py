@@ -11,7 +11,7 @@ parsed rows, not on the raw bodies, so large bodies are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
@@ -66,21 +66,31 @@ def usable() -> Column:
             & F.col("results_list").isNotNull())
 
 
-def response_bars(responses: DataFrame, load_time: str, intraday: bool = False) -> DataFrame:
-    """One bar per ``results`` element of every usable response.
-
-    Daily bars are keyed by the UTC date of ``t``; intraday bars by the
-    zone-less instant of ``t``.  Each bar keeps ``response_id`` and its 0-based
-    ``result_index``.
-    """
+def usable_results(responses: DataFrame) -> DataFrame:
+    """Usable responses with their typed ``results`` array (raw body dropped)."""
     parsed = with_parsed_body(responses).where(usable())
     items = F.try_variant_get(F.col("parsed"), "$.results", RESULT_ITEM)
-    exploded = parsed.select("response_id", "ticker",
-                             F.posexplode(items).alias("result_index", "r"))
+    return parsed.withColumn("items", items).drop("body", "parsed", "results_list")
+
+
+def latest_usable_responses(responses: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Per ``key``, the usable response with the greatest ``requested_at``,
+    then ``response_id`` (copies of one response count once)."""
+    w = Window.partitionBy(*key).orderBy(F.col("requested_at").desc(),
+                                         F.col("response_id").desc())
+    return (usable_results(responses).withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") == 1).drop("rank"))
+
+
+def explode_bars(results: DataFrame, intraday: bool = False,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One canonical bar per element of ``items``; ``aud_ins_dttm`` must be a column."""
+    exploded = results.select("aud_ins_dttm", "response_id", "ticker", *carry,
+                              F.posexplode("items").alias("result_index", "r"))
     key = (epoch_ms_to_timestamp(F.col("r.t")).alias("event_datetime") if intraday
            else epoch_ms_to_date(F.col("r.t")).alias("event_date"))
-    bars = exploded.select(
-        F.lit(load_time).cast("timestamp_ntz").alias("aud_ins_dttm"),
+    return exploded.select(
+        "aud_ins_dttm",
         F.col("ticker").alias("exchange_symbol"),
         key,
         round_half_away_to_long(F.col("r.v")).alias("trading_volume"),
@@ -91,7 +101,20 @@ def response_bars(responses: DataFrame, load_time: str, intraday: bool = False)
         F.col("r.l").alias("lowest_price"),
         F.col("r.n").alias("number_of_transactions"),
         F.col("response_id"),
-        F.col("result_index").cast("int"))
+        F.col("result_index").cast("int"),
+        *carry)
+
+
+def response_bars(responses: DataFrame, load_time: str, intraday: bool = False) -> DataFrame:
+    """One bar per ``results`` element of every usable response.
+
+    Daily bars are keyed by the UTC date of ``t``; intraday bars by the
+    zone-less instant of ``t``.  Each bar keeps ``response_id`` and its 0-based
+    ``result_index``.
+    """
+    results = usable_results(responses).withColumn(
+        "aud_ins_dttm", F.lit(load_time).cast("timestamp_ntz"))
+    bars = explode_bars(results, intraday)
     return bars.dropDuplicates(["response_id", "result_index"])
 
 

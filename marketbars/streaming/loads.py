@@ -15,6 +15,10 @@ from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table
 from marketbars.streaming.common import read_landed_stream, run_until_caught_up
 
 
+# Files (and tasks) per trade date in the stream's print store.
+STORE_SPREAD = 8
+
+
 def _applied_elsewhere(spark: SparkSession, audit: str, epoch_id: int) -> list:
     if not table_exists(spark, audit):
         return []
@@ -83,12 +87,16 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
                 merged = held.select(*cols, "trade_date").unionByName(new)
             current = B.dedup_trades(merged, cols).withColumn("trade_date",
                                                               F.col("ts").cast("date"))
-            overwrite_table(current, f"{work}/trades", ("trade_date",))
+            # a day of prints can be large: spread each date over a few tasks
+            spread = current.repartition(F.col("trade_date"),
+                                         F.pmod(F.xxhash64("trade_id"), F.lit(STORE_SPREAD)))
+            overwrite_table(spread, f"{work}/trades", ("trade_date",), cluster=False)
             current = spark.read.parquet(f"{work}/trades")
             rebuilt = B.roll_up(current, "day", key_name="event_date", key_type="date")
             overwrite_table(B.with_load_time(rebuilt, load_time, "event_date"),
                             f"{work}/bars", ("event_date",))
-        overwrite_partitions(spark.read.parquet(f"{work}/trades"), store, ("trade_date",))
+        overwrite_partitions(spark.read.parquet(f"{work}/trades"), store, ("trade_date",),
+                             cluster=False)
         overwrite_partitions(spark.read.parquet(f"{work}/bars"), bars, ("event_date",))
 
     stream = read_landed_stream(spark, folder, "trade_prints", max_files_per_trigger)
