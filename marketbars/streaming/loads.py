@@ -15,8 +15,10 @@ from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table
 from marketbars.streaming.common import read_landed_stream, run_until_caught_up
 
 
-# Files (and tasks) per trade date in the stream's print store.
-STORE_SPREAD = 8
+# Target rows per file of the stream's print store, and the most files
+# (write tasks) one trade date may be spread over.
+STORE_ROWS_PER_FILE = 2_000_000
+STORE_MAX_SPREAD = 256
 
 
 def _applied_elsewhere(spark: SparkSession, audit: str, epoch_id: int) -> list:
@@ -78,18 +80,22 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
         work = f"{root}/work/epoch-{epoch_id}"
         if not table_exists(spark, f"{work}/bars/_SUCCESS"):
             new = batch.select(*cols).withColumn("trade_date", F.col("ts").cast("date"))
-            dates, _ = W.touched_partitions(new, "trade_date")
+            per_date = new.groupBy("trade_date").count().collect()
+            dates = [r[0] for r in per_date if r[0] is not None]
             if not dates:
                 return
+            busiest = max(r[1] for r in per_date)
             merged = new
             if table_exists(spark, store):
                 held = spark.read.parquet(store).where(F.col("trade_date").isin(dates))
                 merged = held.select(*cols, "trade_date").unionByName(new)
             current = B.dedup_trades(merged, cols).withColumn("trade_date",
                                                               F.col("ts").cast("date"))
-            # a day of prints can be large: spread each date over a few tasks
+            # a day of prints can be large: spread each date over enough tasks
+            # (sized from the batch, doubled for the prints already held)
+            n = max(1, min(STORE_MAX_SPREAD, -(-2 * busiest // STORE_ROWS_PER_FILE)))
             spread = current.repartition(F.col("trade_date"),
-                                         F.pmod(F.xxhash64("trade_id"), F.lit(STORE_SPREAD)))
+                                         F.pmod(F.xxhash64("trade_id"), F.lit(n)))
             overwrite_table(spread, f"{work}/trades", ("trade_date",), cluster=False)
             current = spark.read.parquet(f"{work}/trades")
             rebuilt = B.roll_up(current, "day", key_name="event_date", key_type="date")
