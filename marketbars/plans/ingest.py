@@ -112,3 +112,19 @@ def run_window(spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_D
     w = run_window_columns("run_date", lookback_days)
     return runs.select("run_date", *[w[k].alias(k) for k in
                                      ("window_from", "window_to", "from_text", "to_text")])
+
+
+def bars_api_scan(spark: SparkSession, folder: str, max_retries: int = 3,
+                  partitions: int = 8) -> DataFrame:
+    """Fetch every recorded daily request again through the executor-side
+    fetcher, replaying the recorded attempts (429s are retried up to
+    ``max_retries`` times), and report what each request finally got."""
+    from marketbars.sources import rest
+    requests = rest.recorded_requests(_responses(spark, folder))
+    fetched = rest.fetch_responses(requests, rest.RecordedTransport(), max_retries,
+                                   pause_seconds=0.0, partitions=partitions)
+    outcomes = R.classify(fetched.drop("attempts")).select("response_id", "outcome",
+                                                           "bar_count")
+    return (fetched.join(outcomes, "response_id", "left")
+            .select("ticker", "timespan", "range_from", "range_to", "attempts",
+                    "http_status", "outcome", "bar_count"))
