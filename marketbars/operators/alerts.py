@@ -71,7 +71,8 @@ def alert_order(alerts: DataFrame, group: tuple[str, ...] = ("config_id",)) -> D
     ranks = counts.select(*keys, "position", "event_date",
                           (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int")
                           .alias("alert_rank"))
-    return alerts.join(ranks, [*keys, "position", "event_date"], "inner")
+    # one row per (config, position, date): small, so shipped to the alert rows
+    return alerts.join(broadcast_if_small(ranks), [*keys, "position", "event_date"], "inner")
 
 
 def alert_gate(alerts: DataFrame, run_date: str | None = None,

@@ -199,3 +199,21 @@ def test_config_parsing(spark):
     assert 3 not in problems
     rec = {r.config_id: r.recipients for r in C.recipients_line(parsed).collect()}
     assert rec[1] == "a@x, b@y"
+
+
+def test_lookback_filter_keeps_watched_bars_in_window(spark):
+    from marketbars.operators.bars import lookback_filter
+    rows = bars(spark, [bar("AAA", D(2024, 1, 15), 1.0), bar("AAA", D(2024, 1, 16), 1.0),
+                        bar("AAA", D(2024, 1, 24), 1.0), bar("AAA", D(2024, 1, 25), 1.0),
+                        bar("BBB", D(2024, 1, 20), 1.0), bar(None, D(2024, 1, 20), 1.0)])
+    watch = spark.createDataFrame([("AAA",), ("AAA",), (None,)], "exchange_symbol STRING")
+    got = sorted(r.event_date for r in lookback_filter(rows, watch, "2024-01-24").collect())
+    assert got == [D(2024, 1, 16), D(2024, 1, 24)]
+
+
+def test_empty_input_gives_typed_empty_bars(spark):
+    empty = responses(spark).limit(0)
+    out = R.response_bars(empty, "2024-01-10 00:00:00")
+    assert out.count() == 0
+    assert [f.dataType.simpleString() for f in out.schema.fields][:3] == [
+        "timestamp_ntz", "string", "date"]
