@@ -31,8 +31,8 @@ def day_run_staging(responses: DataFrame, load_time=None) -> DataFrame:
 
     The run is the response's ``range_to``; ``load_time`` stamps the bars
     (default: the day after the run, at midnight).  Bodies are parsed once;
-    the latest response per (ticker, run) is picked with a window over the
-    compact parsed rows (a handful of retries per request), then exploded.
+    the latest response per (ticker, run) is picked by a partially
+    aggregating ``max`` over the parsed rows, then exploded.
     """
     day = responses.where(F.col("timespan") == "day")
     latest = R.latest_usable_responses(day, key=("ticker", "range_to"))

@@ -11,7 +11,7 @@ parsed rows, not on the raw bodies, so large bodies are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
@@ -75,11 +75,15 @@ def usable_results(responses: DataFrame) -> DataFrame:
 
 def latest_usable_responses(responses: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Per ``key``, the usable response with the greatest ``requested_at``,
-    then ``response_id`` (copies of one response count once)."""
-    w = Window.partitionBy(*key).orderBy(F.col("requested_at").desc(),
-                                         F.col("response_id").desc())
-    return (usable_results(responses).withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") == 1).drop("rank"))
+    then ``response_id``, with its parsed results.
+
+    A ``max`` over a struct led by the ordering columns picks it; the
+    aggregate combines map-side, so any number of copies or retries of one
+    request collapse before the shuffle instead of meeting in one task.
+    """
+    latest = F.max(F.struct("requested_at", "response_id", "items"))
+    picked = usable_results(responses).groupBy(*key).agg(latest.alias("x"))
+    return picked.select(*key, "x.requested_at", "x.response_id", "x.items")
 
 
 def explode_bars(results: DataFrame, intraday: bool = False,
