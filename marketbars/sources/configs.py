@@ -13,16 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.jsontext import is_json_object, parse_json_text
+
 _NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse_configs(configs: DataFrame) -> DataFrame:
     """Add the parsed document (``v``) and whether it is a JSON object."""
-    v = F.try_parse_json(F.col("doc"))
+    v = parse_json_text(F.col("doc"))
     return (configs
             .withColumn("v", v)
-            .withColumn("is_object", F.coalesce(
-                F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))))
+            .withColumn("is_object", is_json_object(F.col("doc"), F.col("v"))))
 
 
 def _kind(value: Column) -> Column:

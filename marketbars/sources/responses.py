@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.jsontext import is_json_object, parse_json_text
 from marketbars.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
 from marketbars.functions.values import round_half_away_to_long
 from marketbars.schema import MEASURES
@@ -30,10 +31,9 @@ OK, EMPTY, RATE_LIMITED, HTTP_ERROR, REQUEST_ERROR = (
 def with_parsed_body(responses: DataFrame) -> DataFrame:
     """Add ``parsed`` (VARIANT or null when the body is not JSON), the results
     array as a variant list, and whether the body is a JSON object."""
-    parsed = F.try_parse_json(F.col("body"))
+    parsed = parse_json_text(F.col("body"))
     return (responses.withColumn("parsed", parsed)
-            .withColumn("is_object", F.coalesce(
-                F.schema_of_variant(F.col("parsed")).startswith("OBJECT"), F.lit(False)))
+            .withColumn("is_object", is_json_object(F.col("body"), F.col("parsed")))
             .withColumn("results_list",
                         F.try_variant_get(F.col("parsed"), "$.results", "array<variant>")))
 

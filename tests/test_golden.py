@@ -177,6 +177,7 @@ CONFIG_DOCS = [
     (2, "desk", dt.datetime(2024, 2, 1), '{"stocks": ["AAA"], "thresholds": {"AAA": {"min": 1'),
     (3, "other", dt.datetime(2024, 1, 1), '{"stocks": ["ZZZ"], "thresholds": {"ZZZ": '
      '{"min": 1, "max": 2}}, "send_to": ["z@x"]}'),
+    (4, "other", dt.datetime(2024, 3, 1), '{"stocks": [], "thresholds": {}} trailing text'),
 ]
 
 
@@ -193,7 +194,7 @@ def test_config_parsing(spark):
           C.watchlist_entries(parsed).where("config_id = 1").orderBy("position").collect()]
     assert wl == [(1, "AAA"), (2, None), (3, "BBB"), (4, "AAA")]
     problems = {r.config_id: r.problems for r in C.validation_problems(parsed).collect()}
-    assert problems[2] == ["unparsable"]
+    assert problems[2] == ["unparsable"] and problems[4] == ["unparsable"]
     assert problems[1] == ["bad_bound", "inverted_bound", "repeated_symbol", "unbounded_symbol",
                            "unlisted_threshold"]
     assert 3 not in problems
