@@ -42,6 +42,16 @@ def day_run_staging(responses: DataFrame, load_time=None) -> DataFrame:
     return bars.withColumnRenamed("range_to", "run_date").select(*BAR_COLUMNS, "run_date")
 
 
+def failure_status(exc: BaseException) -> str:
+    """Audit outcome of a failed run: a load error raised by Spark (reading or
+    writing tables) or any other, unexpected error."""
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    if isinstance(exc, (PySparkException, Py4JJavaError)):
+        return "load_error"
+    return "unexpected_error"
+
+
 def _applied_runs(spark: SparkSession, audit_path: str) -> set:
     if not table_exists(spark, audit_path):
         return set()
@@ -83,7 +93,7 @@ def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = "2024
         overwrite_partitions(digest, f"{root}/outbox", ("run_date",))
     except Exception as exc:
         failed = spark.createDataFrame(
-            [(dt.date.fromisoformat(run_date), type(exc).__name__, 0, 0, 0, 0, 0)],
+            [(dt.date.fromisoformat(run_date), failure_status(exc), 0, 0, 0, 0, 0)],
             "run_date date, status string, batch_rows bigint, inserted bigint, "
             "updated bigint, kept bigint, rejected bigint")
         overwrite_partitions(failed.select(*AUDIT_COLUMNS), audit_path, ("run_date",))
