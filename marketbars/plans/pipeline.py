@@ -109,7 +109,11 @@ def backfill_from_responses(spark: SparkSession, folder: str, target_path: str |
     oldest run first, in one pass; one audit row per run."""
     root = work_root or scratch_path(spark, "response-backfill")
     target = _target_from_history(spark, folder, target_path or f"{root}/target")
-    staging = day_run_staging(read_table(spark, folder, "api_responses"))
+    responses = read_table(spark, folder, "api_responses")
+    staging = day_run_staging(responses)
     result = W.upsert_into_table(spark, staging, target, f"{root}/merge")
-    write_audit(spark, result.counts, f"{root}/audit")
+    # every recorded run gets an audit row, also runs without a usable response
+    runs = [str(r[0]) for r in responses.where(F.col("timespan") == "day")
+            .select("range_to").distinct().collect()]
+    write_audit(spark, result.counts, f"{root}/audit", runs=tuple(runs))
     return W.read_target(spark, target)

@@ -60,3 +60,11 @@ def test_failed_run_is_audited_and_raised(spark, small, scratch, monkeypatch):
         pipeline.daily_load_and_alert(spark, small, "2024-06-29", work_root=root)
     audit = spark.read.parquet(f"{root}/audit").collect()
     assert [(str(r.run_date), r.status) for r in audit] == [("2024-06-29", "unexpected_error")]
+
+
+def test_response_backfill_audits_every_run(spark, small, scratch):
+    root = f"{scratch}/bf"
+    pipeline.backfill_from_responses(spark, small, work_root=root)
+    runs = (spark.read.parquet(f"{small}/api_responses.parquet").where("timespan = 'day'")
+            .select("range_to").distinct().count())
+    assert spark.read.parquet(f"{root}/audit").count() == runs
