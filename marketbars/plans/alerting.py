@@ -133,3 +133,18 @@ def watchlist_coverage(spark: SparkSession, folder: str, run_date: str = RUN_DAT
             .select("config_id", "exchange_symbol",
                     F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"),
                     "latest_event_date"))
+
+
+def alert_digest_all_runs(spark: SparkSession, folder: str,
+                          outbox_path: str | None = None) -> DataFrame:
+    """The digest outbox for every landed run at once: one message per run and
+    config with alerts, written partitioned by run date."""
+    alerts = A.price_alerts(_batch(spark, folder, None), _thresholds(spark, folder),
+                            keep=("position", "run_date"))
+    ordered = A.alert_order(alerts, group=("run_date", "config_id"))
+    parsed = C.parse_configs(read_table(spark, folder, "watch_configs"))
+    digest = A.alert_digest(ordered, C.recipients_line(C.latest_parsed(parsed)))
+    columns = ("run_date", "config_id", "kind", "recipients", "subject", "alert_count", "body")
+    outbox = outbox_path or scratch_path(spark, "outbox")
+    overwrite_partitions(digest.select(*columns), outbox, ("run_date",))
+    return read_written(spark, outbox, columns)

@@ -128,3 +128,20 @@ def bars_api_scan(spark: SparkSession, folder: str, max_retries: int = 3,
     return (fetched.join(outcomes, "response_id", "left")
             .select("ticker", "timespan", "range_from", "range_to", "attempts",
                     "http_status", "outcome", "bar_count"))
+
+
+def fetch_retry_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily run: requests whose first attempt was rate limited, and how
+    many of them a later attempt recovered (status 200 with a JSON object)."""
+    parsed = R.with_parsed_body(_responses(spark, folder, ("day",)))
+    success = F.coalesce((F.col("http_status") == 200) & F.col("is_object"), F.lit(False))
+    per_request = (parsed.groupBy(*R.REQUEST_KEY)
+                   .agg(F.min(F.struct("requested_at", "response_id", "http_status"))
+                        .alias("first"),
+                        F.max(success).alias("any_success")))
+    limited = F.coalesce(F.col("first.http_status") == 429, F.lit(False))
+    return (per_request.groupBy("range_to")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(limited).alias("first_rate_limited"),
+                 F.count_if(limited & F.col("any_success")).alias("recovered"))
+            .withColumn("unrecovered", F.col("first_rate_limited") - F.col("recovered")))
