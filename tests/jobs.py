@@ -1,20 +1,5 @@
 """Every job of the library by name, as the tests run them."""
 
-from marketbars.plans import alerting, configs, ingest, loads, pipeline, quality, serde, trades
-from marketbars.streaming import alerts as stream_alerts
-from marketbars.streaming import loads as stream_loads
-from marketbars.streaming import responses as stream_responses
+from marketbars.jobs import all_jobs
 
-JOBS = {}
-for module in (alerting, configs, ingest, loads, pipeline, quality, serde, trades):
-    for name in dir(module):
-        fn = getattr(module, name)
-        if callable(fn) and getattr(fn, "__module__", None) == module.__name__ \
-                and not name.startswith("_"):
-            JOBS[name] = fn
-JOBS.update({
-    "incremental_upsert": stream_loads.incremental_upsert,
-    "streaming_trade_bars": stream_loads.streaming_trade_bars,
-    "streaming_price_alerts": stream_alerts.streaming_price_alerts,
-    "streaming_response_ingest": stream_responses.streaming_response_ingest,
-})
+JOBS = all_jobs()
