@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import bars as B
+from marketbars.operators.sizing import broadcast_if_small
 from marketbars.plans.defaults import LOAD_TIME
 from marketbars.plans.loads import AUDIT_COLUMNS, _target_from_history
 from marketbars.schema import BAR_COLUMNS
@@ -15,10 +16,9 @@ from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table
 from marketbars.streaming.common import read_landed_stream, run_until_caught_up
 
 
-# Target rows per file of the stream's print store, and the most files
-# (write tasks) one trade date may be spread over.
-STORE_ROWS_PER_FILE = 2_000_000
-STORE_MAX_SPREAD = 256
+# Symbol buckets of the stream's print store: a micro-batch reads back only
+# the buckets (and dates) holding the symbols it touched.
+SYMBOL_BUCKETS = 64
 
 
 def _applied_elsewhere(spark: SparkSession, audit: str, epoch_id: int) -> list:
@@ -67,10 +67,13 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily bars current while trade prints stream in.
 
-    State is a table of current prints (one row per trade id) partitioned by
-    trade date.  Each micro-batch merges its prints into the touched dates
-    (latest delivery wins, so late prints and corrections are absorbed), then
-    rebuilds the bars of exactly those dates and overwrites them in place.
+    Prints are appended to a store partitioned by trade date and batch id (a
+    replayed batch rewrites only its own partitions), sorted by symbol bucket.  Each
+    micro-batch then recomputes the bars of exactly the (symbol, date) keys it
+    touched, reading only the touched dates and buckets of the store and
+    keeping the latest delivery per trade id, so late prints and corrections
+    are absorbed without rewriting whole days.  The bar table's touched date
+    partitions are replaced in place.
     """
     root = root or scratch_path(spark, "streaming-trade-bars")
     store, bars = f"{root}/trades", f"{root}/bars"
@@ -78,31 +81,41 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         work = f"{root}/work/epoch-{epoch_id}"
+        new = (batch.select(*cols)
+               .withColumn("trade_date", F.col("ts").cast("date"))
+               .withColumn("bucket", F.pmod(F.xxhash64("exchange_symbol"),
+                                            F.lit(SYMBOL_BUCKETS)).cast("int"))
+               .withColumn("epoch_id", F.lit(epoch_id)))
         if not table_exists(spark, f"{work}/bars/_SUCCESS"):
-            new = batch.select(*cols).withColumn("trade_date", F.col("ts").cast("date"))
-            per_date = new.groupBy("trade_date").count().collect()
-            dates = [r[0] for r in per_date if r[0] is not None]
-            if not dates:
+            touched = new.select("exchange_symbol", "trade_date", "bucket").distinct().persist()
+            parts = touched.select("trade_date", "bucket").distinct().collect()
+            if not parts:
+                touched.unpersist()
                 return
-            busiest = max(r[1] for r in per_date)
-            merged = new
-            if table_exists(spark, store):
-                held = spark.read.parquet(store).where(F.col("trade_date").isin(dates))
-                merged = held.select(*cols, "trade_date").unionByName(new)
-            current = B.dedup_trades(merged, cols).withColumn("trade_date",
-                                                              F.col("ts").cast("date"))
-            # a day of prints can be large: spread each date over enough tasks
-            # (sized from the batch, doubled for the prints already held)
-            n = max(1, min(STORE_MAX_SPREAD, -(-2 * busiest // STORE_ROWS_PER_FILE)))
-            spread = current.repartition(F.col("trade_date"),
-                                         F.pmod(F.xxhash64("trade_id"), F.lit(n)))
-            overwrite_table(spread, f"{work}/trades", ("trade_date",), cluster=False)
-            current = spark.read.parquet(f"{work}/trades")
-            rebuilt = B.roll_up(current, "day", key_name="event_date", key_type="date")
-            overwrite_table(B.with_load_time(rebuilt, load_time, "event_date"),
-                            f"{work}/bars", ("event_date",))
-        overwrite_partitions(spark.read.parquet(f"{work}/trades"), store, ("trade_date",),
-                             cluster=False)
+            # one file per date and batch, sorted by bucket and symbol so the
+            # read-back below skips row groups of untouched buckets
+            laid_out = new.repartition("trade_date").sortWithinPartitions("bucket",
+                                                                          "exchange_symbol")
+            overwrite_partitions(laid_out, store, ("trade_date", "epoch_id"), cluster=False)
+            dates = sorted({r[0] for r in parts})
+            buckets = sorted({r[1] for r in parts})
+            held = (spark.read.parquet(store)
+                    .where(F.col("trade_date").isin(dates) & F.col("bucket").isin(buckets))
+                    .join(broadcast_if_small(touched), ["exchange_symbol", "trade_date",
+                                                        "bucket"], "left_semi"))
+            current = B.dedup_trades(held.select(*cols), cols)
+            rebuilt = B.with_load_time(
+                B.roll_up(current, "day", key_name="event_date", key_type="date"),
+                load_time, "event_date")
+            keys = touched.select("exchange_symbol", F.col("trade_date").alias("event_date"))
+            kept = (spark.read.parquet(bars).where(F.col("event_date").isin(dates))
+                    .select(*BAR_COLUMNS).join(keys, ["exchange_symbol", "event_date"],
+                                               "left_anti")
+                    if table_exists(spark, bars) else None)
+            out = rebuilt.select(*BAR_COLUMNS)
+            out = out.unionByName(kept) if kept is not None else out
+            overwrite_table(out, f"{work}/bars", ("event_date",))
+            touched.unpersist()
         overwrite_partitions(spark.read.parquet(f"{work}/bars"), bars, ("event_date",))
 
     stream = read_landed_stream(spark, folder, "trade_prints", max_files_per_trigger)
