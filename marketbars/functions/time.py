@@ -33,16 +33,6 @@ def epoch_ms_to_date(col: Column | str) -> Column:
                       F.floor(_c(col) / F.lit(86_400_000)).cast("int"))
 
 
-def utc_date(ts: Column | str) -> Column:
-    """Calendar date of a zone-less timestamp."""
-    return _c(ts).cast("date")
-
-
-def timestamp_ntz_millis(ts: Column | str) -> Column:
-    """Milliseconds since the epoch of a zone-less timestamp."""
-    return F.timestamp_diff("MILLISECOND", epoch_ntz(), _c(ts))
-
-
 def period_start(ts: Column | str, timespan: str) -> Column:
     """Start of the UTC period (minute, hour, day, week from Monday, month,
     quarter, year) holding a zone-less timestamp, as ``TIMESTAMP_NTZ``."""

@@ -32,11 +32,6 @@ def is_valid_print(price: Column | str = "price", size: Column | str = "size") -
     return (p.isNotNull() & ~F.isnan(p) & (p > 0) & s.isNotNull() & (s > 0))
 
 
-def same_value(a: Column, b: Column) -> Column:
-    """Null-safe equality where NaN also equals NaN (Spark's ``<=>`` does both)."""
-    return a.eqNullSafe(b)
-
-
 # Characters escaped in HTML cell text, as (character, entity) pairs.
 HTML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;"))
 

@@ -72,13 +72,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def with_timezone(spark: SparkSession, zone: str = "UTC"):
-    """Context manager-free helper: set the session zone, return the old one."""
-    old = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", zone)
-    return old
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can look at local folders."""
     if path.startswith("file:"):

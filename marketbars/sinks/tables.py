@@ -8,12 +8,8 @@ of appending duplicates.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.session import local_path
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table (a commit marker or files)."""
@@ -64,7 +60,3 @@ def read_table(spark: SparkSession, path: str, columns: tuple[str, ...] | None =
         reader = reader.schema(schema)
     df = reader.parquet(path)
     return df.select(*columns) if columns else df
-
-
-def is_local_folder(path: str) -> bool:
-    return os.path.isdir(local_path(path))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from marketbars.functions.jsontext import is_json_object, parse_json_text
 from marketbars.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
 from marketbars.functions.values import round_half_away_to_long
-from marketbars.schema import MEASURES
 
 REQUEST_KEY = ("ticker", "timespan", "multiplier", "range_from", "range_to")
 RESULT_ITEM = ("array<struct<v:double, vw:double, o:double, c:double, h:double, "
@@ -159,9 +158,3 @@ def run_summary(classified: DataFrame) -> DataFrame:
                 .cast("bigint").alias("bars")))
     return out.withColumn("status", F.when(F.col(OK) + F.col(EMPTY) == 0, F.lit("failed"))
                           .otherwise(F.lit("success")))
-
-
-def canonical_order(df: DataFrame, key: str = "event_date") -> DataFrame:
-    lead = ["aud_ins_dttm", "exchange_symbol", key]
-    rest = [c for c in df.columns if c not in lead and c not in MEASURES]
-    return df.select(*lead, *MEASURES, *rest)
