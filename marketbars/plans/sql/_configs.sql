@@ -1,6 +1,7 @@
 cfg AS (
   SELECT config_id, config_name, updated_at, doc,
-         coalesce(json_valid(doc) AND json_type(doc) = 'OBJECT', false) AS is_object
+         CASE WHEN coalesce(json_valid(doc), false) THEN json_type(doc) = 'OBJECT' ELSE false END
+           AS is_object
   FROM watch_configs
 ),
 cfg_latest AS (
