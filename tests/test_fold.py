@@ -49,3 +49,36 @@ def test_fold_equals_sequential_loads(spark, seed):
         c = counts[a["run_date"]]
         assert (c.batch_rows, c.inserted, c.updated, c.kept, c.rejected) == (
             a["batch_rows"], a["inserted"], a["updated"], a["kept"], a["rejected"])
+
+
+def _unique_rows(rng, keys, stamp):
+    rows = []
+    for sym, day in keys:
+        rows.append(dict(aud_ins_dttm=stamp, exchange_symbol=sym, event_date=day,
+                         trading_volume=rng.randint(0, 9), volume_weighted_average_price=1.0,
+                         open_price=1.0, close_price=float(rng.randint(1, 9)),
+                         highest_price=2.0, lowest_price=0.5, number_of_transactions=1))
+    return rows
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_upsert_laws_with_unique_keys(spark, seed):
+    rng = random.Random(100 + seed)
+    universe = [(s, d) for s in ("AAA", "BBB", "CCC") for d in DAYS[:3]]
+    t_keys = rng.sample(universe, rng.randint(0, len(universe)))
+    s_keys = rng.sample(universe, rng.randint(0, len(universe)))
+    to_df = (lambda rows: spark.createDataFrame(
+        [tuple(r[c] for c in BAR_COLUMNS) for r in rows], BAR_SCHEMA))
+    target = to_df(_unique_rows(rng, t_keys, dt.datetime(2024, 1, 1)))
+    staging = to_df(_unique_rows(rng, s_keys, dt.datetime(2024, 2, 1)))
+    once = M.apply_runs(target, staging, run_col=None)
+    twice = M.apply_runs(once, staging, run_col=None)
+    assert not diff_rows(once.collect(), twice.collect())               # idempotent
+    keys = {(r.exchange_symbol, r.event_date) for r in once.collect()}
+    assert keys == set(t_keys) | set(s_keys)                              # key union
+    updated = M.update_matched(target, staging)
+    untouched = target.join(staging.select("exchange_symbol", "event_date"),
+                            ["exchange_symbol", "event_date"], "left_anti")
+    inserted = M.insert_missing(target, staging)
+    parts = updated.unionByName(untouched).unionByName(inserted)
+    assert not diff_rows(once.collect(), parts.collect())                 # J3 = J1 + J2 + rest

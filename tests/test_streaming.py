@@ -66,3 +66,22 @@ def test_response_stream_keeps_each_response_once(spark, small, scratch):
     assert out.count() == out.select("response_id", "result_index").distinct().count()
     assert stream_responses.streaming_response_ingest(spark, small, root=root).count() == \
         out.count()
+
+
+def test_alert_stream_resumes_across_landings(spark, small, scratch):
+    from marketbars.plans import alerting
+    landing = f"{scratch}/alert-landing"
+    spark.read.parquet(f"{small}/watch_configs.parquet").write.parquet(
+        f"{landing}/watch_configs.parquet")
+    path = f"{landing}/bar_batches.parquet"
+    cut = F.col("run_date") <= dt.date(2024, 6, 15)
+    _land(spark, small, landing, "bar_batches", cut, path)
+    root = f"{scratch}/alerts2"
+    stream_alerts.streaming_price_alerts(spark, landing, root=root)
+    _land(spark, small, landing, "bar_batches", ~cut, path)
+    out = stream_alerts.streaming_price_alerts(spark, landing, root=root)
+    want = alerting.alerts_all_runs(spark, small)
+    msg = diff_rows(out.collect(), want.collect())
+    assert not msg, msg
+    outbox = spark.read.parquet(f"{root}/outbox")
+    assert outbox.count() == want.select("run_date", "config_id").distinct().count()
