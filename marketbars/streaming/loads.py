@@ -21,11 +21,14 @@ from marketbars.streaming.common import read_landed_stream, run_until_caught_up
 SYMBOL_BUCKETS = 64
 
 
+APPLIED = ("success", "applied_out_of_order")
+
+
 def _applied_elsewhere(spark: SparkSession, audit: str, epoch_id: int) -> list:
     if not table_exists(spark, audit):
         return []
     rows = (spark.read.parquet(audit)
-            .where((F.col("status") == "success") & (F.col("epoch_id") != epoch_id))
+            .where(F.col("status").isin(*APPLIED) & (F.col("epoch_id") != epoch_id))
             .select("run_date").distinct().collect())
     return [r[0] for r in rows]
 
@@ -38,7 +41,9 @@ def incremental_upsert(spark: SparkSession, folder: str, target_path: str | None
     Each micro-batch applies its runs in ascending order in one pass (see
     ``operators.merge``).  The audit ledger records the runs each batch
     applied, so runs already applied by an earlier batch are skipped, and a
-    replayed batch only repeats its saved commit.
+    replayed batch only repeats its saved commit.  A run older than one that
+    an earlier batch already applied is still applied, and audited as
+    ``applied_out_of_order`` because its result can differ from date order.
     """
     root = root or scratch_path(spark, "incremental-upsert")
     target = _target_from_history(spark, folder, target_path or f"{root}/target")
@@ -46,14 +51,17 @@ def incremental_upsert(spark: SparkSession, folder: str, target_path: str | None
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         work = f"{root}/work/epoch-{epoch_id}"
+        done = _applied_elsewhere(spark, audit, epoch_id)
         if not W.is_staged(spark, work):
-            done = _applied_elsewhere(spark, audit, epoch_id)
             todo = batch.where(~F.col("run_date").isin(done)) if done else batch
             if todo.isEmpty():
                 return
             W.stage_upsert(spark, todo, target, work)
         result = W.commit_upsert(spark, target, work)
-        rows = (result.counts.withColumn("status", F.lit("success"))
+        newest = max(done) if done else None
+        status = (F.when(F.col("run_date") < F.lit(newest), F.lit("applied_out_of_order"))
+                  .otherwise(F.lit("success")) if newest else F.lit("success"))
+        rows = (result.counts.withColumn("status", status)
                 .select(*AUDIT_COLUMNS).withColumn("epoch_id", F.lit(epoch_id)))
         overwrite_partitions(rows, audit, ("run_date",))
 

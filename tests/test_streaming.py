@@ -85,3 +85,19 @@ def test_alert_stream_resumes_across_landings(spark, small, scratch):
     assert not msg, msg
     outbox = spark.read.parquet(f"{root}/outbox")
     assert outbox.count() == want.select("run_date", "config_id").distinct().count()
+
+
+def test_late_older_run_is_flagged(spark, small, scratch):
+    landing = f"{scratch}/late-landing"
+    spark.read.parquet(f"{small}/bar_history.parquet").write.parquet(
+        f"{landing}/bar_history.parquet")
+    batches = f"{landing}/bar_batches.parquet"
+    older = F.col("run_date") == dt.date(2024, 6, 10)
+    _land(spark, small, landing, "bar_batches", ~older, batches)
+    root = f"{scratch}/late"
+    stream_loads.incremental_upsert(spark, landing, root=root)
+    _land(spark, small, landing, "bar_batches", older, batches)
+    stream_loads.incremental_upsert(spark, landing, root=root)
+    status = {str(r.run_date): r.status for r in spark.read.parquet(f"{root}/audit").collect()}
+    assert status["2024-06-10"] == "applied_out_of_order"
+    assert status["2024-06-11"] == "success"
