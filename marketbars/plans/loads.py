@@ -33,7 +33,10 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bar_history").select(*BAR_COLUMNS)
 
 
-def _target_from_history(spark, folder, target_path):
+def target_from_history(spark: SparkSession, folder: str, target_path: str | None) -> str:
+    """The target at ``target_path`` if one exists there; otherwise a target
+    restored from the stored history snapshot (at ``target_path`` or in a new
+    folder under the checkpoint root).  Returns its path."""
     if target_path and table_exists(spark, target_path):
         return target_path
     path = target_path or scratch_path(spark, "bar-target")
@@ -53,7 +56,7 @@ def target_create(spark: SparkSession, folder: str, location: str | None = None)
     """Create the typed target at ``location`` if absent; an existing table is
     left untouched.  Without a location the target restored from the history
     snapshot is used, so its rows come back unchanged."""
-    path = location or _target_from_history(spark, folder, None)
+    path = location or target_from_history(spark, folder, None)
     W.create_target_if_absent(spark, path)
     return W.read_target(spark, path)
 
@@ -62,7 +65,7 @@ def warehouse_scan(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
                    lookback_days: int = LOOKBACK_DAYS,
                    target_path: str | None = None) -> DataFrame:
     """Target rows a run's merge can touch, read from those partitions only."""
-    path = _target_from_history(spark, folder, target_path)
+    path = target_from_history(spark, folder, target_path)
     return W.scan_window(spark, path, run_date, lookback_days)
 
 
@@ -84,7 +87,7 @@ def merge_preview(spark: SparkSession, folder: str, run_date: str = RUN_DATE) ->
 def upsert_bars(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
                 target_path: str | None = None) -> DataFrame:
     """Merge one run's batch into the target, rewriting only touched dates."""
-    path = _target_from_history(spark, folder, target_path)
+    path = target_from_history(spark, folder, target_path)
     staging = run_batch(spark, folder, run_date).withColumn(
         "run_date", F.lit(run_date).cast("date"))
     W.upsert_into_table(spark, staging, path, scratch_path(spark, "upsert-work"))
@@ -117,7 +120,7 @@ def run_status(spark: SparkSession, folder: str, target_path: str | None = None,
                audit_path: str | None = None) -> DataFrame:
     """Apply every landed run to the target in date order and report each
     run's outcome and counts as an audit table."""
-    path = _target_from_history(spark, folder, target_path)
+    path = target_from_history(spark, folder, target_path)
     audit = audit_path or scratch_path(spark, "load-audit")
     batches = read_table(spark, folder, "bar_batches")
     return _apply_batches(spark, path, batches, audit)

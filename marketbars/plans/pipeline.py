@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import alerts as A
-from marketbars.plans.loads import AUDIT_COLUMNS, _target_from_history, write_audit
+from marketbars.plans.defaults import RUN_DATE
+from marketbars.plans.loads import AUDIT_COLUMNS, target_from_history, write_audit
 from marketbars.schema import BAR_COLUMNS
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
@@ -45,8 +48,6 @@ def day_run_staging(responses: DataFrame, load_time=None) -> DataFrame:
 def failure_status(exc: BaseException) -> str:
     """Audit outcome of a failed run: a load error raised by Spark (reading or
     writing tables) or any other, unexpected error."""
-    from pyspark.errors import PySparkException
-    from py4j.protocol import Py4JJavaError
     if isinstance(exc, (PySparkException, Py4JJavaError)):
         return "load_error"
     return "unexpected_error"
@@ -60,12 +61,12 @@ def _applied_runs(spark: SparkSession, audit_path: str) -> set:
     return {r[0] for r in rows}
 
 
-def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = "2024-06-24",
+def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
                          load_time: str | None = None, target_path: str | None = None,
                          work_root: str | None = None) -> DataFrame:
     """One scheduled run for ``run_date``; returns the target after the run."""
     root = work_root or scratch_path(spark, "daily-run")
-    target = _target_from_history(spark, folder, target_path or f"{root}/target")
+    target = target_from_history(spark, folder, target_path or f"{root}/target")
     audit_path = f"{root}/audit"
     load_time = load_time or (dt.date.fromisoformat(run_date) + dt.timedelta(days=1)).isoformat()
     run = F.lit(run_date).cast("date")
@@ -108,7 +109,7 @@ def backfill_from_responses(spark: SparkSession, folder: str, target_path: str |
     """Replay every recorded daily run from the responses onto the target,
     oldest run first, in one pass; one audit row per run."""
     root = work_root or scratch_path(spark, "response-backfill")
-    target = _target_from_history(spark, folder, target_path or f"{root}/target")
+    target = target_from_history(spark, folder, target_path or f"{root}/target")
     responses = read_table(spark, folder, "api_responses")
     staging = day_run_staging(responses)
     result = W.upsert_into_table(spark, staging, target, f"{root}/merge")

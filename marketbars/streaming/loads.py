@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.operators import bars as B
 from marketbars.operators.sizing import broadcast_if_small
 from marketbars.plans.defaults import LOAD_TIME
-from marketbars.plans.loads import AUDIT_COLUMNS, _target_from_history
+from marketbars.plans.loads import AUDIT_COLUMNS, target_from_history
 from marketbars.schema import BAR_COLUMNS
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
@@ -46,7 +46,7 @@ def incremental_upsert(spark: SparkSession, folder: str, target_path: str | None
     ``applied_out_of_order`` because its result can differ from date order.
     """
     root = root or scratch_path(spark, "incremental-upsert")
-    target = _target_from_history(spark, folder, target_path or f"{root}/target")
+    target = target_from_history(spark, folder, target_path or f"{root}/target")
     audit = f"{root}/audit"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
