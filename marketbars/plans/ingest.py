@@ -120,7 +120,7 @@ def bars_api_scan(spark: SparkSession, folder: str, max_retries: int = 3,
     fetcher, replaying the recorded attempts (429s are retried up to
     ``max_retries`` times), and report what each request finally got."""
     from marketbars.sources import rest
-    requests = rest.recorded_requests(_responses(spark, folder))
+    requests = rest.recorded_requests(_responses(spark, folder), max_attempts=max_retries + 1)
     fetched = rest.fetch_responses(requests, rest.RecordedTransport(), max_retries,
                                    pause_seconds=0.0, partitions=partitions)
     outcomes = R.classify(fetched.drop("attempts")).select("response_id", "outcome",

@@ -127,12 +127,32 @@ def fetch_responses(requests: DataFrame, transport, max_retries: int = 0,
     return fetched.withColumn("response_id", F.coalesce("response_id", key))
 
 
-def recorded_requests(responses: DataFrame, timespans=("day",)) -> DataFrame:
-    """Distinct requests of a recorded-responses table, each carrying its
-    recorded attempts in time order for ``RecordedTransport``."""
+def recorded_requests(responses: DataFrame, timespans=("day",), max_attempts: int = 4) -> DataFrame:
+    """Distinct requests of a recorded-responses table, each carrying its first
+    ``max_attempts`` recorded attempts in time order for ``RecordedTransport``
+    (a fetch allowing ``max_attempts - 1`` retries never reaches later ones).
+
+    The attempts are picked in ``max_attempts`` rounds of a ``min`` per request,
+    each round above the previous pick; ``min`` combines map-side, so a
+    request recorded any number of times never gathers in one task.
+    """
     attempt = F.struct("requested_at", "response_id", "http_status", "body", "error")
-    return (responses.where(F.col("timespan").isin(*timespans))
-            .dropDuplicates(["response_id"])
-            .groupBy(*REQUEST_COLUMNS)
-            .agg(F.array_sort(F.collect_list(attempt)).alias("recorded")))
-
+    keys = list(REQUEST_COLUMNS)
+    attempts = (responses.where(F.col("timespan").isin(*timespans))
+                .dropDuplicates(["response_id"])
+                .select(*keys, attempt.alias("attempt")))
+    picks, previous = [], None
+    for _ in range(max_attempts):
+        candidates = attempts
+        if previous is not None:
+            after = F.struct("attempt.requested_at", "attempt.response_id") > F.struct(
+                "last.requested_at", "last.response_id")
+            candidates = attempts.join(previous, keys).where(after).drop("last")
+        pick = candidates.groupBy(*keys).agg(F.min("attempt").alias("attempt"))
+        picks.append(pick)
+        previous = pick.withColumnRenamed("attempt", "last")
+    chosen = picks[0]
+    for pick in picks[1:]:
+        chosen = chosen.unionByName(pick)
+    return (chosen.groupBy(*keys)
+            .agg(F.array_sort(F.collect_list("attempt")).alias("recorded")))
