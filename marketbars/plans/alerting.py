@@ -78,8 +78,9 @@ def alert_digest(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
     digest = A.alert_digest(ordered, recipients)
     columns = ("run_date", "config_id", "kind", "recipients", "subject", "alert_count", "body")
     outbox = outbox_path or scratch_path(spark, "outbox")
-    overwrite_partitions(digest.select(*columns), outbox, ("run_date",))
-    return (read_written(spark, outbox, columns)
+    rows = digest.select(*columns)
+    overwrite_partitions(rows, outbox, ("run_date",))
+    return (read_written(spark, outbox, columns, schema=rows.schema)
             .where(F.col("run_date") == F.lit(run_date).cast("date")))
 
 
@@ -146,5 +147,6 @@ def alert_digest_all_runs(spark: SparkSession, folder: str,
     digest = A.alert_digest(ordered, C.recipients_line(C.latest_parsed(parsed)))
     columns = ("run_date", "config_id", "kind", "recipients", "subject", "alert_count", "body")
     outbox = outbox_path or scratch_path(spark, "outbox")
-    overwrite_partitions(digest.select(*columns), outbox, ("run_date",))
-    return read_written(spark, outbox, columns)
+    rows = digest.select(*columns)
+    overwrite_partitions(rows, outbox, ("run_date",))
+    return read_written(spark, outbox, columns, schema=rows.schema)

@@ -17,9 +17,12 @@ from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA, INTRADAY_COLUMNS, KEY_INT
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
 from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table_exists
+from marketbars.sinks.tables import read_table as read_written
 from marketbars.sources.tables import read_table
 
 AUDIT_COLUMNS = ("run_date", "status", "batch_rows", "inserted", "updated", "kept", "rejected")
+AUDIT_SCHEMA = ("run_date DATE, status STRING, batch_rows BIGINT, inserted BIGINT, "
+                "updated BIGINT, kept BIGINT, rejected BIGINT")
 
 
 def run_batch(spark: SparkSession, folder: str, run_date: str) -> DataFrame:
@@ -107,7 +110,7 @@ def write_audit(spark: SparkSession, counts: DataFrame, audit_path: str,
             *[F.lit(0).cast("bigint").alias(c) for c in AUDIT_COLUMNS[2:]])
         rows = rows.unionByName(zero.join(rows.select("run_date"), "run_date", "left_anti"))
     overwrite_partitions(rows, audit_path, ("run_date",))
-    return spark.read.parquet(audit_path).select(*AUDIT_COLUMNS)
+    return read_written(spark, audit_path, AUDIT_COLUMNS, schema=AUDIT_SCHEMA)
 
 
 def _apply_batches(spark, target_path, batches, audit_path, key_run="run_date"):

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import alerts as A
 from marketbars.plans.defaults import RUN_DATE
-from marketbars.plans.loads import AUDIT_COLUMNS, target_from_history, write_audit
+from marketbars.plans.loads import AUDIT_COLUMNS, AUDIT_SCHEMA, target_from_history, write_audit
 from marketbars.schema import BAR_COLUMNS
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
 from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table_exists
+from marketbars.sinks.tables import read_table as read_written
 from marketbars.sources import configs as C
 from marketbars.sources import responses as R
 from marketbars.sources.tables import read_table
@@ -56,7 +57,8 @@ def failure_status(exc: BaseException) -> str:
 def _applied_runs(spark: SparkSession, audit_path: str) -> set:
     if not table_exists(spark, audit_path):
         return set()
-    rows = (spark.read.parquet(audit_path).where(F.col("status") == "success")
+    rows = (read_written(spark, audit_path, schema=AUDIT_SCHEMA)
+            .where(F.col("status") == "success")
             .select("run_date").distinct().collect())
     return {r[0] for r in rows}
 

@@ -54,9 +54,16 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
 def read_table(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None,
                schema=None) -> DataFrame:
     """Read a written table back, columns in the given order (partition columns
-    come back last from Parquet, so callers pass the canonical order)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
+    come back last from Parquet, so callers pass the canonical order).
+
+    With a ``schema`` nothing is inferred, and a table that received no rows
+    (a partitioned write of nothing leaves no files) reads as empty.
+    """
+    if schema is not None and not table_exists(spark, path):
+        df = spark.createDataFrame([], schema)
+    else:
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(path)
     return df.select(*columns) if columns else df

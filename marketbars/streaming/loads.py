@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from marketbars.operators import bars as B
 from marketbars.operators.sizing import broadcast_if_small
 from marketbars.plans.defaults import LOAD_TIME
-from marketbars.plans.loads import AUDIT_COLUMNS, target_from_history
-from marketbars.schema import BAR_COLUMNS
+from marketbars.plans.loads import AUDIT_COLUMNS, AUDIT_SCHEMA, target_from_history
+from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
 from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table_exists
+from marketbars.sinks.tables import read_table as read_written
 from marketbars.streaming.common import read_landed_stream, run_until_caught_up
 
 
@@ -27,7 +28,7 @@ APPLIED = ("success", "applied_out_of_order")
 def _applied_elsewhere(spark: SparkSession, audit: str, epoch_id: int) -> list:
     if not table_exists(spark, audit):
         return []
-    rows = (spark.read.parquet(audit)
+    rows = (read_written(spark, audit, schema=AUDIT_SCHEMA + ", epoch_id INT")
             .where(F.col("status").isin(*APPLIED) & (F.col("epoch_id") != epoch_id))
             .select("run_date").distinct().collect())
     return [r[0] for r in rows]
@@ -116,16 +117,16 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
                 B.roll_up(current, "day", key_name="event_date", key_type="date"),
                 load_time, "event_date")
             keys = touched.select("exchange_symbol", F.col("trade_date").alias("event_date"))
-            kept = (spark.read.parquet(bars).where(F.col("event_date").isin(dates))
+            kept = (read_written(spark, bars, schema=BAR_SCHEMA)
+                    .where(F.col("event_date").isin(dates))
                     .select(*BAR_COLUMNS).join(keys, ["exchange_symbol", "event_date"],
-                                               "left_anti")
-                    if table_exists(spark, bars) else None)
-            out = rebuilt.select(*BAR_COLUMNS)
-            out = out.unionByName(kept) if kept is not None else out
+                                               "left_anti"))
+            out = rebuilt.select(*BAR_COLUMNS).unionByName(kept)
             overwrite_table(out, f"{work}/bars", ("event_date",))
             touched.unpersist()
-        overwrite_partitions(spark.read.parquet(f"{work}/bars"), bars, ("event_date",))
+        overwrite_partitions(read_written(spark, f"{work}/bars", schema=BAR_SCHEMA), bars,
+                             ("event_date",))
 
     stream = read_landed_stream(spark, folder, "trade_prints", max_files_per_trigger)
     run_until_caught_up(stream, apply, f"{root}/checkpoint")
-    return spark.read.parquet(bars).select(*BAR_COLUMNS)
+    return read_written(spark, bars, BAR_COLUMNS, schema=BAR_SCHEMA)

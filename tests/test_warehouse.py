@@ -68,3 +68,12 @@ def test_response_backfill_audits_every_run(spark, small, scratch):
     runs = (spark.read.parquet(f"{small}/api_responses.parquet").where("timespan = 'day'")
             .select("range_to").distinct().count())
     assert spark.read.parquet(f"{root}/audit").count() == runs
+
+
+def test_jobs_with_nothing_to_write_return_empty_tables(spark, small):
+    from marketbars.plans import alerting
+    assert alerting.alert_digest(spark, small, run_date="2030-01-01").count() == 0
+    assert alerting.alert_gate(spark, small, run_date="2030-01-01").count() == 0
+    assert loads.backfill_target(spark, small, start_date="2030-01-01").count() == 0
+    assert loads.upsert_bars(spark, small, run_date="2030-01-01").count() == \
+        spark.read.parquet(f"{small}/bar_history.parquet").count()
