@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from marketbars.plans.defaults import LOAD_TIME
 from marketbars.plans.ingest import BAR_OUTPUT
 from marketbars.session import scratch_path
-from marketbars.sinks.tables import overwrite_partitions, table_exists
+from marketbars.schema import TABLE_SCHEMAS
+from marketbars.sinks.tables import overwrite_partitions
+from marketbars.sinks.tables import read_table as read_written
 from marketbars.sources import responses as R
 from marketbars.streaming.common import read_landed_stream, run_until_caught_up
 
@@ -41,7 +43,7 @@ def streaming_response_ingest(spark: SparkSession, folder: str, load_time: str =
         batch.unpersist()
 
     run_until_caught_up(stream, sink, f"{root}/checkpoint")
-    if not table_exists(spark, bars_path):
-        return R.response_bars(spark.createDataFrame([], stream.schema), load_time).select(
-            *BAR_OUTPUT)
-    return spark.read.parquet(bars_path).select(*BAR_OUTPUT)
+    written = (R.response_bars(spark.createDataFrame([], TABLE_SCHEMAS["api_responses"]),
+                               load_time)
+               .withColumn("epoch_id", F.lit(0).cast("int")))
+    return read_written(spark, bars_path, BAR_OUTPUT, schema=written.schema)
