@@ -17,8 +17,9 @@ SELECT min(aud_ins_dttm) AS aud_ins_dttm, exchange_symbol, CAST(event_date AS DA
        CAST(sum(trading_volume) AS BIGINT) AS trading_volume,
        sum(CASE WHEN volume_weighted_average_price IS NOT NULL AND trading_volume IS NOT NULL
                 THEN volume_weighted_average_price * trading_volume END)
-         / sum(CASE WHEN volume_weighted_average_price IS NOT NULL AND trading_volume IS NOT NULL
-                    THEN trading_volume END) AS volume_weighted_average_price,
+         / nullif(sum(CASE WHEN volume_weighted_average_price IS NOT NULL
+                             AND trading_volume IS NOT NULL
+                           THEN trading_volume END), 0) AS volume_weighted_average_price,
        arg_min_null(open_price, event_date) AS open_price,
        arg_max_null(close_price, event_date) AS close_price,
        max(highest_price) AS highest_price, min(lowest_price) AS lowest_price,
