@@ -133,8 +133,9 @@ def recorded_requests(responses: DataFrame, timespans=("day",), max_attempts: in
     (a fetch allowing ``max_attempts - 1`` retries never reaches later ones).
 
     The attempts are picked in ``max_attempts`` rounds of a ``min`` per request,
-    each round above the previous pick; ``min`` combines map-side, so a
-    request recorded any number of times never gathers in one task.
+    each round above the previous pick and only for requests whose previous
+    pick was a 429 (later attempts are unreachable otherwise); ``min`` combines
+    map-side, so a request recorded any number of times never gathers in one task.
     """
     attempt = F.struct("requested_at", "response_id", "http_status", "body", "error")
     keys = list(REQUEST_COLUMNS)
@@ -150,7 +151,9 @@ def recorded_requests(responses: DataFrame, timespans=("day",), max_attempts: in
             candidates = attempts.join(previous, keys).where(after).drop("last")
         pick = candidates.groupBy(*keys).agg(F.min("attempt").alias("attempt"))
         picks.append(pick)
-        previous = pick.withColumnRenamed("attempt", "last")
+        # a fetch only calls again after a 429, so later rounds follow those requests
+        previous = (pick.where(F.col("attempt.http_status") == 429)
+                    .withColumnRenamed("attempt", "last"))
     chosen = picks[0]
     for pick in picks[1:]:
         chosen = chosen.unionByName(pick)
