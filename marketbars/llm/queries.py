@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbars.session import scratch_path
 
-from . import packing, repair
+from . import packing, repair, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,8 @@ def grammar_archive(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 ids."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(), size=1024, end_id=0)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose fingerprints differ in three bits or fewer."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), words_each=3, max_bits=3)
