@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbars.session import scratch_path
 
-from . import packing, repair, simhash
+from . import decontamination, divergence, packing, repair, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose fingerprints differ in three bits or fewer."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), words_each=3, max_bits=3)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents and compare their make-up with their language's."""
+    return divergence.judge_quality(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Search every passage of all documents for items of the benchmark."""
+    return decontamination.find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
