@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbars.session import scratch_path
 
-from . import decontamination, divergence, packing, repair, simhash
+from . import decontamination, divergence, packing, repair, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Search every passage of all documents for items of the benchmark."""
     return decontamination.find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a network that learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train_toxicity(docs, _table(spark, folder, "labels"), usable=~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
