@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbars.session import scratch_path
 
-from . import decontamination, divergence, packing, repair, simhash, toxicity
+from . import chat, decontamination, divergence, licenses, packing, repair, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, _table(spark, folder, "labels"), usable=~held_out)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+#: Phrases that name a license wherever their words stand in a text.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan all documents for license notices, exact and misspelt."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"), LICENSE_PHRASES).drop("notices")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Render conversations, write them, and digest what is read back."""
+    path = scratch_path(conversations.sparkSession, "conversations")
+    chat.write_conversations(conversations, path)
+    return chat.read_conversations(conversations.sparkSession, path)
