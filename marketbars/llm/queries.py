@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marketbars.session import scratch_path
 
-from . import chat, decontamination, divergence, licenses, packing, repair, simhash, toxicity
+from . import (chat, cross_entropy, decontamination, divergence, licenses, packing, repair, secret_scan, simhash,
+               toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +72,15 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     path = scratch_path(conversations.sparkSession, "conversations")
     chat.write_conversations(conversations, path)
     return chat.read_conversations(conversations.sparkSession, path)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in all documents by rules and by a network that learned from them."""
+    docs = _table(spark, folder, "documents")
+    return secret_scan.scan_secrets(docs, secret_scan.train_secrets(docs))
+
+
+def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare all documents with those that are labelled as of good quality."""
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return cross_entropy.score_by_cross_entropy(_table(spark, folder, "documents"), good)

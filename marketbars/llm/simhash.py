@@ -227,7 +227,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BI
 
 def drop_near_duplicates(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group: the one with the smallest doc_id, with all its
-    columns.  Rows without a doc_id are kept."""
+    columns.  Of rows with the same doc_id and text one stays; rows without a doc_id
+    stay unless another such row has their text."""
     groups = near_duplicates(docs.select("doc_id", "text"), words_each, max_bits)
     extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(extra, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
