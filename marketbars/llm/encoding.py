@@ -19,7 +19,9 @@ from tokenizers import Tokenizer
 from .arrays import starts_of, take_runs
 
 #: Words whose ids a worker keeps between batches; beyond it, it starts afresh.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 2_000_000
+#: Text to encode at a time: the more, the fewer words are looked up twice.
+ENCODED_BYTES = 12 << 20
 WHITE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]"
 #: Punctuation that the splitter cuts from the end of a word.
 MARKS = ",.;:!?"
@@ -48,16 +50,16 @@ class TextEncoder:
         """Number of each word among the kept ones, encoding those not met before."""
         if len(self.words) > KEPT_WORDS:
             self._forget()
-        at = pc.index_in(words, value_set=self.words)
-        new = words.filter(pc.is_null(at)).unique()
-        if len(new):
-            ids, lengths = self._encode_each(new.to_pylist())
+        at = pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False)
+        missing = np.isnan(at) if at.dtype.kind == "f" else np.zeros(len(at), bool)
+        if missing.any():
+            new = words.filter(pa.array(missing)).dictionary_encode()
+            at[missing] = new.indices.to_numpy(zero_copy_only=False) + len(self.words)
+            ids, lengths = self._encode_each(new.dictionary.to_pylist())
             self.ids = np.concatenate([self.ids, ids])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            fresh = pc.add(pc.index_in(words, value_set=new), len(self.words))
-            self.words = pa.concat_arrays([self.words, new.cast(pa.string())])
-            at = pc.coalesce(at, fresh.cast(pa.int32()))
-        return at.to_numpy(zero_copy_only=False)
+            self.words = pa.concat_arrays([self.words, new.dictionary])
+        return at.astype(np.int64)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For texts without neighbouring white space."""

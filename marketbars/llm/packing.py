@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import starts_of, text_slices
-from .encoding import text_encoder
+from .encoding import ENCODED_BYTES, text_encoder
 
 BLOCK_IDS = 4 << 20
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
@@ -111,7 +111,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
             first += len(sizes)
             return pa.RecordBatch.from_arrays(out, names=[c.split()[0] for c in PIECES.split(", ")])
 
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=ENCODED_BYTES):
             ids, lengths = encoder.encode(texts)
             held.append((rows.column(0), lengths + 1,
                          np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")))

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .arrays import starts_of, take_runs, text_slices
-from .encoding import text_encoder
+from .encoding import ENCODED_BYTES, text_encoder
 
 SHARD_IDS = 1 << 20
 #: Pairs seen less often in a shard than this stay as they are.
-LEAST_PAIRS = 12
+LEAST_PAIRS = 24
 ARCHIVE = ("part int, first_id long, doc_ids array<long>, doc_lengths array<long>, first_rule int, "
            "symbols binary, rules binary, rule_lengths binary")
 #: Bits for a position in a shard; 32 more hold the pair while symbols have 16 bits.
@@ -39,37 +39,46 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int,
     """Replace frequent pairs by new symbols until none is left that stands
     ``least`` times, or until 16 bits have no free symbol.
 
-    Every round takes the pairs nearest in count to the most frequent one; where
-    two of them overlap, the left one goes first.  ``end_id`` is in no pair, so
-    no symbol reaches over the end of a document.  Returns the symbols and a
-    table of rules; rule i stands for symbol ``first_rule + i``.
+    Every round replaces a pair wherever it is more frequent than the pairs that
+    overlap it.  Pairs that were too rare stay so while their symbols do, so a round
+    counts only pairs near changes.  ``end_id`` is in no pair, so no symbol reaches
+    over the end of a document.  Returns the symbols and a table of rules; rule i
+    stands for symbol ``first_rule + i``.
     """
     symbols, rules, free = ids.astype(np.uint16), [], (1 << 16) - first_rule
-    while free and len(symbols) > 1:
-        paired = np.flatnonzero((symbols[:-1] != end_id) & (symbols[1:] != end_id))
-        keys = symbols[paired].astype(np.uint64) << 16 | symbols[paired + 1]
-        keys = np.sort(keys << PLACE_BITS | paired.astype(np.uint64))
-        pairs = keys >> PLACE_BITS
-        starts = np.concatenate([[0], np.flatnonzero(pairs[1:] != pairs[:-1]) + 1, [len(pairs)]])
+    ends = symbols == end_id
+    live = np.flatnonzero(~(ends[:-1] | ends[1:]))
+    while free and len(live):
+        keys = symbols[live].astype(np.uint64)
+        keys <<= 16
+        keys |= symbols[live + 1]
+        keys <<= PLACE_BITS
+        keys |= live.astype(np.uint64)
+        keys.sort()
+        pairs = (keys >> PLACE_BITS).astype(np.uint32)
+        starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
         counts = np.diff(starts)
-        most = counts.max(initial=0)
-        if most < least:
-            break
-        chosen = np.flatnonzero(counts >= max(least, most // 4))
-        chosen = chosen[np.argsort(-counts[chosen], kind="stable")][:free]
+        chosen = np.flatnonzero(counts >= least)
+        if len(chosen) > free:
+            chosen = np.sort(chosen[np.argsort(-counts[chosen], kind="stable")[:free]])
         places, lengths = take_runs(keys, starts, chosen)
         places = (places & ((1 << PLACE_BITS) - 1)).astype(np.int64)
-        rule = np.zeros(len(symbols), np.int32)
-        rule[places] = np.repeat(np.arange(1, len(chosen) + 1, dtype=np.int32), lengths)
-        at = np.flatnonzero(rule)
-        fresh = np.concatenate([[True], np.diff(at) > 1])
-        at = at[(np.arange(len(at)) - np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))) % 2 == 0]
-        used, number = np.unique(rule[at], return_inverse=True)
-        both = pairs[starts[chosen[used - 1]]]
+        weight = np.zeros(len(symbols) + 1, np.int32)  # one more, so that places have a neighbour on either side
+        weight[places] = np.repeat(counts[chosen], lengths)
+        first = (weight[places] > weight[places - 1]) & (weight[places] >= weight[places + 1])
+        at, number = places[first], np.repeat(np.arange(len(chosen)), lengths)[first]
+        if len(at) * 500 < len(symbols):
+            break
+        used = np.bincount(number, minlength=len(chosen)) > 0
+        both = pairs[starts[chosen[used]]]
         rules.append(np.stack([both >> 16, both & 0xFFFF], axis=1).astype(np.uint16))
-        symbols[at] = (1 << 16) - free + number
-        symbols = np.delete(symbols, at + 1)
-        free -= len(used)
+        symbols[at] = (1 << 16) - free + (np.cumsum(used) - 1)[number]
+        free -= int(used.sum())
+        fresh, keep = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        fresh[at], keep[at + 1] = True, False
+        symbols, fresh, frequent = symbols[keep], fresh[keep], weight[:-1][keep] > 0
+        ends = symbols == end_id
+        live = np.flatnonzero((fresh[:-1] | fresh[1:] | frequent[:-1]) & ~(ends[:-1] | ends[1:]))
     return symbols, np.concatenate(rules) if rules else np.zeros((0, 2), np.uint16)
 
 
@@ -138,7 +147,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2,
             first += len(ids)
             return pa.RecordBatch.from_pylist([row], schema=ARCHIVE_ARROW)
 
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=ENCODED_BYTES):
             ids, lengths = encoder.encode(texts)
             ends = np.cumsum(lengths)
             ids = np.insert(ids.astype(np.uint16), ends, end_id)
