@@ -19,9 +19,9 @@ from tokenizers import Tokenizer
 from .arrays import starts_of, take_runs
 
 #: Words whose ids a worker keeps between batches; beyond it, it starts afresh.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_200_000
 #: Text to encode at a time: the more, the fewer words are looked up twice.
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 10 << 20
 WHITE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]"
 #: Punctuation that the splitter cuts from the end of a word.
 MARKS = ",.;:!?"
@@ -39,7 +39,7 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.words = pa.array([], pa.string())
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int32)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -57,7 +57,7 @@ class TextEncoder:
             at[missing] = new.indices.to_numpy(zero_copy_only=False) + len(self.words)
             ids, lengths = self._encode_each(new.dictionary.to_pylist())
             self.ids = np.concatenate([self.ids, ids])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int32)])
             self.words = pa.concat_arrays([self.words, new.dictionary])
         return at.astype(np.int64)
 
@@ -75,7 +75,7 @@ class TextEncoder:
             breaks = np.flatnonzero(codes == line_break)
             spaced[breaks] = False
             spaced[breaks + 1] = False  # the text after a break, at least an empty one
-        codes += codes + spaced
+        codes += codes + spaced  # twice the word's number, odd after a space
         used = np.flatnonzero(np.bincount(codes, minlength=2 * len(coded.dictionary)))
         number = np.zeros(2 * len(coded.dictionary), np.int32)
         number[used] = np.arange(len(used), dtype=np.int32)

@@ -1,7 +1,7 @@
 """Grammar compression of token ids: an archive that decodes any document by itself.
 
 Each document's ids end with an end id.  Documents stand in ascending order of
-their number and are gathered into shards of about a million ids.  In a shard,
+their number and are gathered into shards of at least half a million ids.  In a shard,
 frequent pairs of neighbouring ids are replaced by new symbols, again and again
 (Re-Pair), so a shard is a short sequence of symbols and a table of rules.  The
 length that every symbol expands to is stored with the rules, so a reader finds
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .arrays import starts_of, take_runs, text_slices
 from .encoding import ENCODED_BYTES, text_encoder
 
-SHARD_IDS = 1 << 20
+SHARD_IDS = 1 << 19
 #: Pairs seen less often in a shard than this stay as they are.
 LEAST_PAIRS = 24
 ARCHIVE = ("part int, first_id long, doc_ids array<long>, doc_lengths array<long>, first_rule int, "
@@ -149,11 +149,13 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2,
 
         for rows, texts in text_slices(batches, max_bytes=ENCODED_BYTES):
             ids, lengths = encoder.encode(texts)
-            ends = np.cumsum(lengths)
-            ids = np.insert(ids.astype(np.uint16), ends, end_id)
-            held.append((rows.column(0).to_pylist(), lengths + 1, ids))
-            if sum(len(h[2]) for h in held) >= shard_ids:
-                yield shard()
+            ids = np.insert(ids.astype(np.uint16), np.cumsum(lengths), end_id)
+            doc_ids, starts = rows.column(0).to_pylist(), starts_of(lengths + 1)
+            cuts = np.flatnonzero(np.diff(starts[:-1] // shard_ids)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(doc_ids)]):
+                held.append((doc_ids[a:b], lengths[a:b] + 1, ids[starts[a]:starts[b]]))
+                if sum(len(h[2]) for h in held) >= shard_ids:
+                    yield shard()
         if held:
             yield shard()
 
