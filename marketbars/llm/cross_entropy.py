@@ -114,7 +114,8 @@ def score_by_cross_entropy(docs: DataFrame, targets: DataFrame, shares: Shares =
                                               pa.array(counts)], ["key", "target", "background"])
 
     marked = targets.select(F.col("doc_id").cast("long")).distinct().withColumn("target", F.lit(True))
-    pairs = (docs.join(marked, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    # both sides grow with the corpus, so the targets are never sent whole to every task
+    pairs = (docs.join(marked.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
              .mapInArrow(count_pairs, "key long, target long, background long")
              .groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
     path = scratch_path(spark, "pair-counts")
