@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -24,6 +24,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
         for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
             yield batch.slice(lo, hi - lo), texts.slice(lo, hi - lo)
+            pa.default_memory_pool().release_unused()  # workers live on and share the executor's memory
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:

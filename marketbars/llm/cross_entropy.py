@@ -87,7 +87,7 @@ def score_by_cross_entropy(docs: DataFrame, targets: DataFrame, shares: Shares =
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, max_bytes=16 << 20):
+        for _, texts in text_slices(batches, max_bytes=10 << 20):
             codes, words, _ = split_words(texts)
             counts = pa.array(np.bincount(codes, minlength=len(words)))
             words = pc.utf8_lower(pc.utf8_trim(words, MARKS))
@@ -104,7 +104,7 @@ def score_by_cross_entropy(docs: DataFrame, targets: DataFrame, shares: Shares =
     size = len(vocabulary)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, max_bytes=16 << 20):
+        for rows, texts in text_slices(batches, max_bytes=10 << 20):
             codes, first = _codes(texts, vocabulary)
             target = np.repeat(rows.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
             keys = np.sort(_pairs(codes, first, size) << 1 | target)

@@ -26,6 +26,8 @@ from .arrays import split_words, text_slices
 BLOCK_ITEMS = 8
 #: Items whose index a task holds at a time; a larger benchmark takes further passes over the documents.
 INDEX_ITEMS = 2048
+#: Text searched at a time; a task holds a bound for each of its terms and each block.
+PASSAGE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, match: Match = M
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
-            for rows, texts in text_slices(batches):
+            for rows, texts in text_slices(batches, max_bytes=PASSAGE_BYTES):
                 found = index.search(*split_words(texts))
                 if found:
                     text, item, *rest = zip(*found)
@@ -171,7 +173,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, match: Match = Matc
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for rows, texts in text_slices(batches):
+            for rows, texts in text_slices(batches, max_bytes=PASSAGE_BYTES):
                 keep = np.ones(len(texts), bool)
                 keep[[f[0] for f in shared.value.search(*split_words(texts))]] = False
                 yield rows.filter(pa.array(keep))

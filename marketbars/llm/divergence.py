@@ -65,7 +65,7 @@ def references(docs: DataFrame, common_share: float) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, max_bytes=24 << 20):
+        for rows, texts in text_slices(batches, max_bytes=8 << 20):
             langs = rows.column(0).dictionary_encode()
             codes, words, first = split_words(texts)
             lang = np.repeat(langs.indices.to_numpy(zero_copy_only=False), np.diff(first)).astype(np.int64)

@@ -63,10 +63,18 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int,
             chosen = np.sort(chosen[np.argsort(-counts[chosen], kind="stable")[:free]])
         places, lengths = take_runs(keys, starts, chosen)
         places = (places & ((1 << PLACE_BITS) - 1)).astype(np.int64)
-        weight = np.zeros(len(symbols) + 1, np.int32)  # one more, so that places have a neighbour on either side
+        weight = np.zeros(len(symbols) + 1, np.int32)
         weight[places] = np.repeat(counts[chosen], lengths)
-        first = (weight[places] > weight[places - 1]) & (weight[places] >= weight[places + 1])
-        at, number = places[first], np.repeat(np.arange(len(chosen)), lengths)[first]
+        which = np.zeros(len(symbols), np.int32)
+        which[places] = np.repeat(np.arange(len(chosen), dtype=np.int32), lengths)
+        peak = weight[:-1] > 0
+        peak &= weight[:-1] >= weight[1:]
+        peak[1:] &= weight[1:-1] >= weight[:-2]
+        at = np.flatnonzero(peak)
+        # neighbouring peaks are equal: take every other one
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
+        at = at[(np.arange(len(at)) - run) % 2 == 0]
+        number = which[at]
         if len(at) * 500 < len(symbols):
             break
         used = np.bincount(number, minlength=len(chosen)) > 0
