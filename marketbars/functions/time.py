@@ -21,16 +21,21 @@ def epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _known_ms(col: Column | str) -> Column:
+    """Milliseconds within the years 1 to 9999; null for instants beyond."""
+    return F.when(_c(col).between(-62_135_596_800_000, 253_402_300_799_999), _c(col))
+
+
 def epoch_ms_to_timestamp(col: Column | str) -> Column:
     """Epoch milliseconds to the zone-less UTC instant they denote."""
-    return F.timestamp_add("MILLISECOND", _c(col), epoch_ntz())
+    return F.timestamp_add("MILLISECOND", _known_ms(col), epoch_ntz())
 
 
 def epoch_ms_to_date(col: Column | str) -> Column:
     """Epoch milliseconds to the UTC calendar date of that instant."""
     # floor division keeps instants before 1970 on the right day
     return F.date_add(F.lit("1970-01-01").cast("date"),
-                      F.floor(_c(col) / F.lit(86_400_000)).cast("int"))
+                      F.floor(_known_ms(col) / F.lit(86_400_000)).cast("int"))
 
 
 def period_start(ts: Column | str, timespan: str) -> Column:

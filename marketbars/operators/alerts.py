@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.values import html_escape, is_nan_or_null
-from marketbars.operators.sizing import broadcast_if_small
 
 # Status labels of an alert row (Spanish, as the alert mails print them).
 STATUS_ABOVE = "Por encima del límite"
 STATUS_BELOW = "Por debajo del límite"
 
-# Subject and introduction of the alert mail.
+# Subject of the alert mail.
 DIGEST_SUBJECT = "ALERTA PICOS DE VALORES"
-DIGEST_INTRO = "<p>La siguiente tabla contiene los instrumentos con picos en sus precios:</p>"
 DIGEST_HEADER = ("event_date", "exchange_symbol", "close_price", "status")
 
 
@@ -31,7 +29,7 @@ def threshold_join(batch: DataFrame, thresholds: DataFrame) -> DataFrame:
     The thresholds side is one row per (config, symbol) and is broadcast once
     its row count is checked, so the batch is never shuffled for the join.
     """
-    th = broadcast_if_small(thresholds.select(
+    th = (thresholds.select(
         "config_id", "position", "exchange_symbol", "min_price", "max_price"))
     return batch.join(th, "exchange_symbol", "inner")
 
@@ -71,8 +69,9 @@ def alert_order(alerts: DataFrame, group: tuple[str, ...] = ("config_id",)) -> D
     ranks = counts.select(*keys, "position", "event_date",
                           (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int")
                           .alias("alert_rank"))
-    # one row per (config, position, date): small, so shipped to the alert rows
-    return alerts.join(broadcast_if_small(ranks), [*keys, "position", "event_date"], "inner")
+    ranks = ranks.select(*[F.col(c).alias(f"rank_{c}") for c in (*keys, "position", "event_date")], "alert_rank")
+    same = [F.col(c).eqNullSafe(F.col(f"rank_{c}")) for c in (*keys, "position", "event_date")]
+    return alerts.join(ranks, same, "inner").select(*alerts.columns, "alert_rank")
 
 
 def alert_gate(alerts: DataFrame, run_date: str | None = None,
@@ -85,7 +84,7 @@ def alert_gate(alerts: DataFrame, run_date: str | None = None,
 
 
 def _price_text(col):
-    return F.col(col).cast("decimal(18,4)").cast("string")
+    return F.col(col).cast("string")
 
 
 def alert_digest(ordered: DataFrame, recipients: DataFrame,
@@ -109,7 +108,8 @@ def alert_digest(ordered: DataFrame, recipients: DataFrame,
         F.count(F.lit(1)).alias("alert_count"),
         F.array_sort(F.collect_list("r")).alias("rows"))
     body = F.concat(
-        F.lit(DIGEST_INTRO + '<table border="1"><thead><tr>' + head + "</tr></thead><tbody>"),
+        F.lit("<p>Price alerts: "), F.col("alert_count").cast("string"),
+        F.lit('</p><table border="1"><thead><tr>' + head + "</tr></thead><tbody>"),
         F.array_join(F.transform("rows", lambda r: r["html"]), ""),
         F.lit("</tbody></table>"))
     return (gathered.join(recipients.select("config_id", "recipients"), "config_id", "left")

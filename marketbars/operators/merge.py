@@ -27,7 +27,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.operators.sizing import broadcast_if_small
 from marketbars.schema import KEY_DAILY, MEASURES
 
 RUN = "__run"
@@ -106,7 +105,7 @@ def apply_runs(target: DataFrame, staging: DataFrame, key: tuple[str, ...] = KEY
     keys = list(key)
     columns = target.columns
     plan = plan or plan_runs(target, staging, key, run_col)
-    state = broadcast_if_small(plan.key_state.where(F.col("upd").isNotNull())
+    state = (plan.key_state.where(F.col("upd").isNotNull())
                                .select(*keys, "upd"))
     kept_and_updated = _apply_update(target.join(state, keys, "left"), columns)
 
@@ -170,7 +169,7 @@ def update_matched(target: DataFrame, staging: DataFrame,
     single = (staging.where(key_is_complete(key)).groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("cnt"), F.first(_measures_struct()).alias("upd"))
               .where(F.col("cnt") == 1).select(*keys, "upd"))
-    matched = target.join(broadcast_if_small(single), keys, "inner")
+    matched = target.join(single, keys, "inner")
     return _apply_update(matched, target.columns)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from marketbars.operators import alerts as A
 from marketbars.plans.defaults import RUN_DATE
 from marketbars.session import scratch_path
-from marketbars.sinks.tables import overwrite_partitions, read_table as read_written
+from marketbars.sinks.tables import overwrite_partitions, replace_partition
+from marketbars.sinks.tables import read_table as read_written
 from marketbars.sources import configs as C
 from marketbars.sources.tables import read_table
 
@@ -79,7 +80,7 @@ def alert_digest(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
     columns = ("run_date", "config_id", "kind", "recipients", "subject", "alert_count", "body")
     outbox = outbox_path or scratch_path(spark, "outbox")
     rows = digest.select(*columns)
-    overwrite_partitions(rows, outbox, ("run_date",))
+    replace_partition(rows, outbox, "run_date", run_date)  # a rerun without alerts takes its old messages back
     return (read_written(spark, outbox, columns, schema=rows.schema)
             .where(F.col("run_date") == F.lit(run_date).cast("date")))
 

@@ -23,7 +23,7 @@ from marketbars.plans.loads import AUDIT_COLUMNS, AUDIT_SCHEMA, target_from_hist
 from marketbars.schema import BAR_COLUMNS
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
-from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table_exists
+from marketbars.sinks.tables import overwrite_partitions, overwrite_table, path_exists, replace_partition
 from marketbars.sinks.tables import read_table as read_written
 from marketbars.sources import configs as C
 from marketbars.sources import responses as R
@@ -55,7 +55,7 @@ def failure_status(exc: BaseException) -> str:
 
 
 def _applied_runs(spark: SparkSession, audit_path: str) -> set:
-    if not table_exists(spark, audit_path):
+    if not path_exists(spark, audit_path):
         return set()
     rows = (read_written(spark, audit_path, schema=AUDIT_SCHEMA)
             .where(F.col("status") == "success")
@@ -69,7 +69,9 @@ def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = RUN_D
     """One scheduled run for ``run_date``; returns the target after the run."""
     root = work_root or scratch_path(spark, "daily-run")
     target = target_from_history(spark, folder, target_path or f"{root}/target")
-    audit_path = f"{root}/audit"
+    # the ledger belongs to the target: a replay in another work folder finds it
+    audit_path = f"{target.rstrip('/')}-audit"
+    loaded = False
     load_time = load_time or (dt.date.fromisoformat(run_date) + dt.timedelta(days=1)).isoformat()
     run = F.lit(run_date).cast("date")
     responses = (read_table(spark, folder, "api_responses")
@@ -80,26 +82,28 @@ def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = RUN_D
         rejected_responses = R.classify(responses).join(
             R.with_parsed_body(responses).where(R.usable()).select("response_id"),
             "response_id", "left_anti")
-        overwrite_partitions(rejected_responses.withColumn("run_date", run),
-                             f"{root}/rejected-responses", ("run_date",))
+        replace_partition(rejected_responses, f"{root}/rejected-responses", "run_date", run_date)
         if dt.date.fromisoformat(run_date) not in _applied_runs(spark, audit_path):
-            result = W.upsert_into_table(spark, staging, target, f"{root}/merge-{run_date}")
-            overwrite_partitions(result.rejected.withColumn("run_date", run),
-                                 f"{root}/rejected-bars", ("run_date",))
+            # a stage of its own for each attempt: an older one may predate other runs' commits
+            result = W.upsert_into_table(spark, staging, target, scratch_path(spark, f"merge-{run_date}"))
             write_audit(spark, result.counts, audit_path, runs=(run_date,))
+            replace_partition(result.rejected, f"{root}/rejected-bars", "run_date", run_date)
+        loaded = True
         configs = C.parse_configs(read_table(spark, folder, "watch_configs"))
         current = C.latest_parsed(configs)
         alerts = A.alert_order(A.price_alerts(staging, C.threshold_entries(current).drop("entry"),
                                               keep=("position", "run_date")),
                                group=("run_date", "config_id"))
         digest = A.alert_digest(alerts, C.recipients_line(current))
-        overwrite_partitions(digest, f"{root}/outbox", ("run_date",))
+        replace_partition(digest, f"{root}/outbox", "run_date", run_date)
     except Exception as exc:
         failed = spark.createDataFrame(
             [(dt.date.fromisoformat(run_date), failure_status(exc), 0, 0, 0, 0, 0)],
             "run_date date, status string, batch_rows bigint, inserted bigint, "
             "updated bigint, kept bigint, rejected bigint")
-        overwrite_partitions(failed.select(*AUDIT_COLUMNS), audit_path, ("run_date",))
+        # a load that went through stays recorded as such when the alerts fail after it
+        overwrite_partitions(failed.select(*AUDIT_COLUMNS),
+                             f"{root}/failed-alerts" if loaded else audit_path, ("run_date",))
         raise
     finally:
         staging.unpersist()

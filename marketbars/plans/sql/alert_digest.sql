@@ -8,7 +8,7 @@ ranked AS (
 cells AS (
   SELECT config_id, alert_rank, exchange_symbol, close_price,
          '<tr>' || list_aggregate([strftime(event_date, '%Y-%m-%d'), exchange_symbol,
-                                   CAST(CAST(close_price AS DECIMAL(18,4)) AS VARCHAR), status]
+                                   CAST(close_price AS VARCHAR), status]
                                   .list_transform(lambda x: '<td>' || replace(replace(replace(replace(replace(
                                       x, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'),
                                       '''', '&#x27;') || '</td>'), 'string_agg', '')
@@ -29,7 +29,7 @@ recips AS (
 )
 SELECT DATE '2024-06-24' AS run_date, b.config_id, 'alert' AS kind, r.recipients,
        'ALERTA PICOS DE VALORES' AS subject, b.alert_count,
-       '<p>La siguiente tabla contiene los instrumentos con picos en sus precios:</p>'
+       '<p>Price alerts: ' || b.alert_count || '</p>'
        || '<table border="1"><thead><tr><th>event_date</th><th>exchange_symbol</th>'
        || '<th>close_price</th><th>status</th></tr></thead><tbody>' || b.rows_html
        || '</tbody></table>' AS body

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (a commit marker or files)."""
+    """True when a write of a table to ``path`` has finished.  Files without the
+    marker that ends a write are what a crash left, and do not count."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at ``path``.  Tables that only ever get single partitions
+    have no marker of their own, for each partition appears whole."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -20,10 +27,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _clustered(df: DataFrame, partition_by: tuple[str, ...], cluster: bool) -> DataFrame:
-    """Gather each output partition's rows into one task before writing, so a
-    partition becomes one file instead of one file per upstream task.  Used for
-    bar-sized tables, whose partitions (one date of bars) are small."""
-    return df.repartition(*partition_by) if partition_by and cluster else df
+    """Gather each output partition's rows before writing, so that a small
+    partition becomes one file; adaptive execution splits a large one."""
+    return df.hint("rebalance", *partition_by) if partition_by and cluster else df
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
@@ -44,11 +50,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
      .partitionBy(*partition_by).parquet(path))
 
 
-def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace one partition of the table at ``path``, also by no rows at all."""
+    (df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path}/{column}={value}"))
 
 
 def read_table(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None,
@@ -59,7 +64,7 @@ def read_table(spark: SparkSession, path: str, columns: tuple[str, ...] | None =
     With a ``schema`` nothing is inferred, and a table that received no rows
     (a partitioned write of nothing leaves no files) reads as empty.
     """
-    if schema is not None and not table_exists(spark, path):
+    if schema is not None and not path_exists(spark, path):
         df = spark.createDataFrame([], schema)
     else:
         reader = spark.read

@@ -17,6 +17,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Known tables are read with their declared schema so types never depend on
     inference; Parquet then prunes columns and pushes filters into the scan.
     """
+    # hand-edited documents may repeat a key; the last one holds
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:

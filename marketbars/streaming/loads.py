@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from marketbars.operators import bars as B
-from marketbars.operators.sizing import broadcast_if_small
+from marketbars.operators import merge as M
 from marketbars.plans.defaults import LOAD_TIME
-from marketbars.plans.loads import AUDIT_COLUMNS, AUDIT_SCHEMA, target_from_history
+from marketbars.plans.loads import AUDIT_COLUMNS, target_from_history
 from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
@@ -22,16 +23,20 @@ from marketbars.streaming.common import read_landed_stream, run_until_caught_up
 SYMBOL_BUCKETS = 64
 
 
-APPLIED = ("success", "applied_out_of_order")
+LANDED_SCHEMA = StructType([*BAR_SCHEMA.fields, StructField("run_date", DateType()),
+                            StructField("epoch_id", IntegerType())])
 
 
-def _applied_elsewhere(spark: SparkSession, audit: str, epoch_id: int) -> list:
-    if not table_exists(spark, audit):
-        return []
-    rows = (read_written(spark, audit, schema=AUDIT_SCHEMA + ", epoch_id INT")
-            .where(F.col("status").isin(*APPLIED) & (F.col("epoch_id") != epoch_id))
-            .select("run_date").distinct().collect())
-    return [r[0] for r in rows]
+def _keep_base(spark: SparkSession, target: str, dates: DataFrame, base: str, epoch_id: int) -> None:
+    """Save the target's rows of dates that no earlier batch touched.  Dates are
+    recorded after their rows, so a replay saves them again from an unchanged target."""
+    known = read_written(spark, f"{base}-dates", schema="event_date DATE, epoch_id INT").select(
+        F.col("event_date").alias("known"))
+    fresh = dates.join(known, F.col("event_date").eqNullSafe(F.col("known")), "left_anti").persist()
+    if not fresh.isEmpty():
+        overwrite_partitions(W.touched_rows(W.read_target(spark, target), fresh), base, ("event_date",))
+        overwrite_partitions(fresh.withColumn("epoch_id", F.lit(epoch_id)), f"{base}-dates", ("epoch_id",))
+    fresh.unpersist()
 
 
 def incremental_upsert(spark: SparkSession, folder: str, target_path: str | None = None,
@@ -39,32 +44,37 @@ def incremental_upsert(spark: SparkSession, folder: str, target_path: str | None
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply landed daily batches onto the bar target as they arrive.
 
-    Each micro-batch applies its runs in ascending order in one pass (see
-    ``operators.merge``).  The audit ledger records the runs each batch
-    applied, so runs already applied by an earlier batch are skipped, and a
-    replayed batch only repeats its saved commit.  A run older than one that
-    an earlier batch already applied is still applied, and audited as
-    ``applied_out_of_order`` because its result can differ from date order.
+    Landed rows are stored by run, and the target's rows of each touched date as
+    they stood before the stream.  Each micro-batch folds all stored runs of the
+    dates it touches onto those rows, in ascending run order.  So a run may land in
+    several files, late or after newer runs, and the target is what applying the runs
+    in order gives.  Rows that their run already has change nothing, and a replayed
+    batch writes the same partitions again.  The audit table has a row for each run;
+    its counts cover the dates that the run touches.
     """
     root = root or scratch_path(spark, "incremental-upsert")
     target = target_from_history(spark, folder, target_path or f"{root}/target")
-    audit = f"{root}/audit"
+    landed, base, audit = f"{root}/landed", f"{root}/base", f"{root}/audit"
+    columns = [*BAR_COLUMNS, "run_date"]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        work = f"{root}/work/epoch-{epoch_id}"
-        done = _applied_elsewhere(spark, audit, epoch_id)
-        if not W.is_staged(spark, work):
-            todo = batch.where(~F.col("run_date").isin(done)) if done else batch
-            if todo.isEmpty():
-                return
-            W.stage_upsert(spark, todo, target, work)
-        result = W.commit_upsert(spark, target, work)
-        newest = max(done) if done else None
-        status = (F.when(F.col("run_date") < F.lit(newest), F.lit("applied_out_of_order"))
-                  .otherwise(F.lit("success")) if newest else F.lit("success"))
-        rows = (result.counts.withColumn("status", status)
-                .select(*AUDIT_COLUMNS).withColumn("epoch_id", F.lit(epoch_id)))
-        overwrite_partitions(rows, audit, ("run_date",))
+        runs = batch.select(F.col("run_date").alias("run")).distinct()
+        of_runs = F.col("run_date").eqNullSafe(F.col("run"))
+        stored = read_written(spark, landed, schema=LANDED_SCHEMA)
+        held = stored.where(F.col("epoch_id") < epoch_id).join(runs, of_runs, "left_semi")
+        overwrite_partitions(batch.select(*columns).exceptAll(held.select(*columns))
+                             .withColumn("epoch_id", F.lit(epoch_id)), landed, ("run_date", "epoch_id"))
+        stored = read_written(spark, landed, schema=LANDED_SCHEMA).where(F.col("epoch_id") <= epoch_id)
+        dates = stored.join(runs, of_runs, "left_semi").select("event_date").distinct().persist()
+        if not dates.isEmpty():
+            _keep_base(spark, target, dates, base, epoch_id)
+            before = W.touched_rows(read_written(spark, base, BAR_COLUMNS, schema=BAR_SCHEMA), dates)
+            staging = W.touched_rows(stored.select(*columns), dates)
+            plan = M.plan_runs(before, staging)
+            overwrite_partitions(M.apply_runs(before, staging, plan=plan).select(*BAR_COLUMNS), target, ("event_date",))
+            counts = M.run_counts(before, staging, plan).join(runs, of_runs, "left_semi")
+            overwrite_partitions(counts.withColumn("status", F.lit("success")).select(*AUDIT_COLUMNS), audit, ("run_date",))
+        dates.unpersist()
 
     stream = read_landed_stream(spark, folder, "bar_batches", max_files_per_trigger)
     run_until_caught_up(stream, apply, f"{root}/checkpoint")
@@ -95,7 +105,7 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
                .withColumn("bucket", F.pmod(F.xxhash64("exchange_symbol"),
                                             F.lit(SYMBOL_BUCKETS)).cast("int"))
                .withColumn("epoch_id", F.lit(epoch_id)))
-        if not table_exists(spark, f"{work}/bars/_SUCCESS"):
+        if not table_exists(spark, f"{work}/bars"):
             touched = new.select("exchange_symbol", "trade_date", "bucket").distinct().persist()
             parts = touched.select("trade_date", "bucket").distinct().collect()
             if not parts:
@@ -103,14 +113,14 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
                 return
             # one file per date and batch, sorted by bucket and symbol so the
             # read-back below skips row groups of untouched buckets
-            laid_out = new.repartition("trade_date").sortWithinPartitions("bucket",
+            laid_out = new.hint("rebalance", "trade_date").sortWithinPartitions("bucket",
                                                                           "exchange_symbol")
             overwrite_partitions(laid_out, store, ("trade_date", "epoch_id"), cluster=False)
             dates = sorted({r[0] for r in parts})
             buckets = sorted({r[1] for r in parts})
             held = (spark.read.parquet(store)
                     .where(F.col("trade_date").isin(dates) & F.col("bucket").isin(buckets))
-                    .join(broadcast_if_small(touched), ["exchange_symbol", "trade_date",
+                    .join(touched, ["exchange_symbol", "trade_date",
                                                         "bucket"], "left_semi"))
             current = B.dedup_trades(held.select(*cols), cols)
             rebuilt = B.with_load_time(

@@ -87,17 +87,20 @@ def test_alert_stream_resumes_across_landings(spark, small, scratch):
     assert outbox.count() == want.select("run_date", "config_id").distinct().count()
 
 
-def test_late_older_run_is_flagged(spark, small, scratch):
+def test_late_and_split_runs_equal_all_runs_in_order(spark, small, scratch):
+    """An older run lands after newer ones, in two files; one file lands twice."""
     landing = f"{scratch}/late-landing"
     spark.read.parquet(f"{small}/bar_history.parquet").write.parquet(
         f"{landing}/bar_history.parquet")
     batches = f"{landing}/bar_batches.parquet"
     older = F.col("run_date") == dt.date(2024, 6, 10)
-    _land(spark, small, landing, "bar_batches", ~older, batches)
+    half = F.coalesce(F.crc32("exchange_symbol") % 2 == 0, F.lit(True))
     root = f"{scratch}/late"
-    stream_loads.incremental_upsert(spark, landing, root=root)
-    _land(spark, small, landing, "bar_batches", older, batches)
-    stream_loads.incremental_upsert(spark, landing, root=root)
-    status = {str(r.run_date): r.status for r in spark.read.parquet(f"{root}/audit").collect()}
-    assert status["2024-06-10"] == "applied_out_of_order"
-    assert status["2024-06-11"] == "success"
+    for landed in (~older, older & half, older & ~half, older & ~half):
+        _land(spark, small, landing, "bar_batches", landed, batches)
+        got = stream_loads.incremental_upsert(spark, landing, root=root)
+    want = loads.target_as_of_run(spark, small, run_date="2024-12-31")
+    assert diff_rows(got.collect(), want.collect()) == ""
+    runs = spark.read.parquet(f"{small}/bar_batches.parquet").select("run_date").distinct().count()
+    audit = spark.read.parquet(f"{root}/audit")
+    assert audit.count() == runs and audit.select("status").distinct().collect() == [("success",)]

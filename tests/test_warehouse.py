@@ -58,7 +58,7 @@ def test_failed_run_is_audited_and_raised(spark, small, scratch, monkeypatch):
     root = f"{scratch}/run"
     with pytest.raises(RuntimeError):
         pipeline.daily_load_and_alert(spark, small, "2024-06-29", work_root=root)
-    audit = spark.read.parquet(f"{root}/audit").collect()
+    audit = spark.read.parquet(f"{root}/target-audit").collect()
     assert [(str(r.run_date), r.status) for r in audit] == [("2024-06-29", "unexpected_error")]
 
 
@@ -77,3 +77,40 @@ def test_jobs_with_nothing_to_write_return_empty_tables(spark, small):
     assert loads.backfill_target(spark, small, start_date="2030-01-01").count() == 0
     assert loads.upsert_bars(spark, small, run_date="2030-01-01").count() == \
         spark.read.parquet(f"{small}/bar_history.parquet").count()
+
+
+def test_rerun_of_a_failed_run_keeps_what_later_runs_stored(spark, small, scratch, monkeypatch):
+    """The alerts of the 24th fail after its load; the 25th runs; the 24th runs again."""
+    from marketbars.operators import alerts
+    root, target = f"{scratch}/rerun", f"{scratch}/rerun-target"
+    with monkeypatch.context() as broken:
+        broken.setattr(alerts, "price_alerts", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.daily_load_and_alert(spark, small, "2024-06-24", target_path=target, work_root=root)
+    want = pipeline.daily_load_and_alert(spark, small, "2024-06-25", target_path=target, work_root=root).collect()
+    again = pipeline.daily_load_and_alert(spark, small, "2024-06-24", target_path=target)  # another work folder
+    assert not diff_rows(again.collect(), want)
+
+
+def test_a_crashed_first_write_is_no_table(spark, small, scratch):
+    target = f"{scratch}/crashed"
+    spark.read.parquet(f"{small}/bar_history.parquet").limit(4).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target)
+    rows = loads.upsert_bars(spark, small, target_path=target).count()
+    assert rows >= spark.read.parquet(f"{small}/bar_history.parquet").count()
+
+
+def test_new_target_reads_without_a_schema(spark, scratch):
+    assert W.create_target_if_absent(spark, f"{scratch}/new")
+    assert not W.create_target_if_absent(spark, f"{scratch}/new")
+    assert len(spark.read.parquet(f"{scratch}/new").columns) == 10
+
+
+def test_json_must_end_with_its_value(spark):
+    from marketbars.functions.jsontext import parse_json_text
+    from pyspark.sql import functions as F
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    texts = {'{"a": 1}': True, ' [1, 2]\n': True, '{"a": 1} junk }': False, "502 Bad Gateway": False, "1, 2": False,
+             '{"a": 1, "a": 2}': True, "": False, '{"a"': False, "null": True}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_json_text(F.col("t")).isNotNull().alias("ok"))
+    assert {r.t: r.ok for r in rows.collect()} == texts
