@@ -26,7 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     args = parser.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.param)
+    params = {name: int(value) if value.lstrip("-").isdecimal() else value
+              for name, value in (p.split("=", 1) for p in args.param)}
     spark = build_session(f"marketbars-{args.job}", master=args.master)
     result = jobs[args.job](spark, args.folder, **params)
     if args.output:
