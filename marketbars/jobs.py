@@ -13,7 +13,8 @@ _MODULES = (alerting, configs, ingest, loads, pipeline, quality, serde, trades,
             stream_alerts, stream_loads, stream_responses)
 # helpers of the job modules that are not jobs themselves
 _HELPERS = {"run_batch", "history", "write_audit", "clean_trades", "daily_bars_from_trades",
-            "day_run_staging", "failure_status", "restore_batch", "target_from_history"}
+            "day_run_staging", "failure_status", "restore_batch", "target_from_history",
+            "upsert_hourly", "read_hourly"}
 
 
 def all_jobs() -> dict[str, Callable]:

@@ -23,6 +23,29 @@ DIGEST_SUBJECT = "ALERTA PICOS DE VALORES"
 DIGEST_HEADER = ("event_date", "exchange_symbol", "close_price", "status")
 
 
+# Status mails, by how a run ended: subject and body; a reason follows where the run failed.
+OUTCOME_TEXTS = {
+    "success": ("Estado del Proceso ETL: Exito", "El job termino con exito"),
+    "load_error": ("Error en el Proceso ETL", "Se encontró un error: "),
+    "failed": ("Error inesperado en el Proceso ETL", "Se encontró un error inesperado: "),
+}
+OUTBOX_SCHEMA = ("run_date DATE, config_id BIGINT, kind STRING, recipients STRING, subject STRING, "
+                 "alert_count BIGINT, body STRING, status STRING")
+
+
+def outcome_messages(runs: DataFrame, recipients: DataFrame) -> DataFrame:
+    """One status message per run (run_date, status, reason) and config, alerts or not."""
+    subject, body = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for status, (title, text) in OUTCOME_TEXTS.items():
+        subject = F.when(F.col("status") == status, F.lit(title)).otherwise(subject)
+        body = F.when(F.col("status") == status, F.lit(text)).otherwise(body)
+    # every config hears of every run: the product is the result
+    return runs.crossJoin(recipients.select("config_id", "recipients")).select(
+        "run_date", "config_id", F.lit("status").alias("kind"), "recipients", subject.alias("subject"),
+        F.lit(None).cast("bigint").alias("alert_count"),
+        F.concat(body, F.coalesce("reason", F.lit(""))).alias("body"), "status")
+
+
 def threshold_join(batch: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Pair each batch bar with every config's bounds for its symbol.
 

@@ -161,6 +161,19 @@ def run_counts(target: DataFrame, staging: DataFrame, plan: RunPlan,
         F.col("rejected").cast("bigint").alias("rejected"))
 
 
+def symbol_counts(staging: DataFrame, plan: RunPlan, key: tuple[str, ...] = KEY_DAILY,
+                  run_col: str = "run_date") -> DataFrame:
+    """Per run and symbol: target rows that the run appends, and those it gives new measures."""
+    by = [run_col, key[0]]
+    d = plan.decisions.withColumnRenamed(RUN, run_col)
+    stored = F.when(F.col("h") > 0, F.col("h")).otherwise(F.col("n0"))
+    keyed = d.select(*by, F.when(F.col("kind") == INSERT, F.col("cnt")).otherwise(0).alias("inserted"),
+                     F.when(F.col("kind") == UPDATE, stored).otherwise(0).alias("updated"))
+    orphans = staging.where(~key_is_complete(key)).select(*by, F.lit(1).alias("inserted"), F.lit(0).alias("updated"))
+    return keyed.unionByName(orphans).groupBy(*by).agg(F.sum("inserted").alias("inserted"),
+                                                       F.sum("updated").alias("updated"))
+
+
 def update_matched(target: DataFrame, staging: DataFrame,
                    key: tuple[str, ...] = KEY_DAILY) -> DataFrame:
     """Target rows whose key equals exactly one staging row's key, with that

@@ -59,14 +59,17 @@ def decode_column_batches(docs: DataFrame, schema: T.StructType, doc_col: str =
     doc_schema = T.StructType([T.StructField(f.name, T.MapType(T.StringType(), f.dataType))
                                for f in schema.fields])
     parsed = docs.select(*carry, F.from_json(F.col(doc_col), doc_schema, JSON_OPTIONS).alias("d"))
-    pieces = None
-    for f in schema.fields:
-        part = parsed.select(*carry, F.explode(F.col(f"d.{f.name}")).alias("row_label", "value"))
-        cells = [F.col("value").alias(g.name) if g.name == f.name
-                 else F.lit(None).cast(g.dataType).alias(g.name) for g in schema.fields]
-        part = part.select(*carry, "row_label", *cells,
-                           F.lit(True).alias(f"__has_{f.name}"))
-        pieces = part if pieces is None else pieces.unionByName(part, allowMissingColumns=True)
+    names = [f.name for f in schema.fields]
+
+    def cells(column: T.StructField):
+        """One struct per entry of a column's object, with nulls for the other columns."""
+        return F.transform(F.coalesce(F.map_entries(f"d.{column.name}"), F.array()), lambda e: F.struct(
+            e["key"].alias("row_label"),
+            *[(e["value"] if f.name == column.name else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in schema.fields]))
+
+    pieces = (parsed.select(*carry, F.explode(F.concat(*[cells(f) for f in schema.fields])).alias("cell"))
+              .select(*carry, "cell.row_label", *[F.col(f"cell.{n}").alias(n) for n in names]))
     grouped = pieces.groupBy(*carry, "row_label").agg(
         *[F.first(f.name, ignorenulls=True).alias(f.name) for f in schema.fields])
     return grouped.select(*[F.col(f.name) for f in schema.fields], *carry, "row_label")

@@ -16,6 +16,7 @@ from marketbars.session import scratch_path
 from marketbars.sinks.tables import overwrite_partitions, replace_partition
 from marketbars.sinks.tables import read_table as read_written
 from marketbars.sources import configs as C
+from marketbars.sources import responses as R
 from marketbars.sources.tables import read_table
 
 
@@ -80,9 +81,10 @@ def alert_digest(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
     columns = ("run_date", "config_id", "kind", "recipients", "subject", "alert_count", "body")
     outbox = outbox_path or scratch_path(spark, "outbox")
     rows = digest.select(*columns)
-    replace_partition(rows, outbox, "run_date", run_date)  # a rerun without alerts takes its old messages back
+    # a rerun without alerts takes its old messages back
+    replace_partition(rows.drop("run_date"), f"{outbox}/run_date={run_date}", "kind", "alert")
     return (read_written(spark, outbox, columns, schema=rows.schema)
-            .where(F.col("run_date") == F.lit(run_date).cast("date")))
+            .where((F.col("run_date") == F.lit(run_date).cast("date")) & (F.col("kind") == "alert")))
 
 
 def outbox_recipients(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,5 +151,21 @@ def alert_digest_all_runs(spark: SparkSession, folder: str,
     columns = ("run_date", "config_id", "kind", "recipients", "subject", "alert_count", "body")
     outbox = outbox_path or scratch_path(spark, "outbox")
     rows = digest.select(*columns)
-    overwrite_partitions(rows, outbox, ("run_date",))
-    return read_written(spark, outbox, columns, schema=rows.schema)
+    overwrite_partitions(rows, outbox, ("run_date", "kind"))
+    return read_written(spark, outbox, columns, schema=rows.schema).where(F.col("kind") == "alert")
+
+
+def run_outcome_messages(spark: SparkSession, folder: str, outbox_path: str | None = None) -> DataFrame:
+    """Tell every config's recipients how each recorded daily run ended.
+
+    Messages join the digests in the outbox, in a partition of their own per run, so a
+    repeated run replaces them."""
+    day = read_table(spark, folder, "api_responses").where(F.col("timespan") == "day")
+    runs = R.run_summary(R.classify(day)).select(
+        F.col("range_to").alias("run_date"), "status",
+        F.when(F.col("status") == "failed", F.format_string(
+            "none of %d requests was answered", "requests")).alias("reason"))
+    outbox = outbox_path or scratch_path(spark, "outbox")
+    overwrite_partitions(A.outcome_messages(runs, outbox_recipients(spark, folder)), outbox, ("run_date", "kind"))
+    return (read_written(spark, outbox, schema=A.OUTBOX_SCHEMA).where(F.col("kind") == "status")
+            .select("run_date", "config_id", "kind", "status", "recipients", "subject", "body"))

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.time import run_window_columns
+from marketbars.operators import bars as B
 from marketbars.plans.defaults import LOAD_TIME, LOOKBACK_DAYS, RUN_DATE
+from marketbars.schema import BAR_COLUMNS
 from marketbars.session import scratch_path
 from marketbars.sinks.tables import overwrite_table
 from marketbars.sources import configs as C
@@ -106,6 +108,14 @@ def request_plan(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
                           window["window_to"].alias("range_to"), path.alias("path"))
 
 
+def lookback_filter(spark: SparkSession, folder: str, run_date: str = "2024-06-20",
+                    lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Stored bars of watched symbols on the dates that a run asks for."""
+    watched = request_plan(spark, folder).select(F.col("ticker").alias("exchange_symbol"))
+    bars = read_table(spark, folder, "bar_history").select(*BAR_COLUMNS)
+    return B.lookback_filter(bars, watched, run_date, lookback_days).select(*BAR_COLUMNS)
+
+
 def run_window(spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each landed run date with its inclusive request window."""
     runs = read_table(spark, folder, "bar_batches").select("run_date").distinct()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import merge as M
 from marketbars.plans.defaults import BACKFILL_START, LOOKBACK_DAYS, RUN_DATE
-from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA, INTRADAY_COLUMNS, KEY_INTRADAY
+from marketbars.schema import (BAR_COLUMNS, BAR_SCHEMA, HOURLY_TARGET_COLUMNS, HOURLY_TARGET_SCHEMA,
+                               INTRADAY_COLUMNS, KEY_INTRADAY)
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
 from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table_exists
@@ -67,9 +68,11 @@ def target_create(spark: SparkSession, folder: str, location: str | None = None)
 def warehouse_scan(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
                    lookback_days: int = LOOKBACK_DAYS,
                    target_path: str | None = None) -> DataFrame:
-    """Target rows a run's merge can touch, read from those partitions only."""
-    path = target_from_history(spark, folder, target_path)
-    return W.scan_window(spark, path, run_date, lookback_days)
+    """Target rows a run's merge can touch, read from those partitions only.
+
+    Without a target the stored history snapshot is scanned, with the same filter."""
+    target = W.read_target(spark, target_path) if target_path else history(spark, folder)
+    return W.scan_window(target, run_date, lookback_days)
 
 
 def update_matched(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -150,12 +153,25 @@ def target_as_of_run(spark: SparkSession, folder: str, run_date: str = RUN_DATE)
     return M.apply_runs(history(spark, folder), batches).select(*BAR_COLUMNS)
 
 
-def upsert_intraday_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly batches loaded run after run into an hourly target keyed by
-    symbol and bar start time (later runs' values win, first stamps stay)."""
-    batches = read_table(spark, folder, "intraday_batches")
-    empty = spark.createDataFrame([], batches.select(*INTRADAY_COLUMNS).schema)
-    return M.apply_runs(empty, batches, KEY_INTRADAY).select(*INTRADAY_COLUMNS)
+def upsert_hourly(spark: SparkSession, staging: DataFrame, path: str, work_path: str) -> W.UpsertResult:
+    """Apply runs of hourly bars to the stored hourly target, by symbol and start time."""
+    staging = staging.withColumn("event_date", F.col("event_datetime").cast("date"))
+    return W.upsert_into_table(spark, staging, path, work_path, key=KEY_INTRADAY,
+                               columns=HOURLY_TARGET_COLUMNS, schema=HOURLY_TARGET_SCHEMA)
+
+
+def read_hourly(spark: SparkSession, path: str) -> DataFrame:
+    return W.read_target(spark, path, INTRADAY_COLUMNS, HOURLY_TARGET_SCHEMA)
+
+
+def upsert_intraday_bars(spark: SparkSession, folder: str, target_path: str | None = None) -> DataFrame:
+    """Hourly batches loaded run after run into a stored hourly target keyed by
+    symbol and bar start time (later runs' values win, first stamps stay).
+    A later call with the same ``target_path`` merges into what is there."""
+    path = target_path or scratch_path(spark, "hourly-target")
+    W.create_target_if_absent(spark, path, HOURLY_TARGET_SCHEMA)
+    upsert_hourly(spark, read_table(spark, folder, "intraday_batches"), path, scratch_path(spark, "hourly-work"))
+    return read_hourly(spark, path)
 
 
 def intraday_to_daily_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,32 +18,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import alerts as A
-from marketbars.plans.defaults import RUN_DATE
-from marketbars.plans.loads import AUDIT_COLUMNS, AUDIT_SCHEMA, target_from_history, write_audit
-from marketbars.schema import BAR_COLUMNS
+from marketbars.operators import merge as M
+from marketbars.plans.defaults import LOOKBACK_DAYS, RUN_DATE
+from marketbars.plans.alerting import outbox_recipients
+from marketbars.plans.ingest import request_plan
+from marketbars.plans.loads import (AUDIT_COLUMNS, AUDIT_SCHEMA, read_hourly, target_from_history, upsert_hourly,
+                                    write_audit)
+from marketbars.schema import BAR_COLUMNS, HOURLY_TARGET_COLUMNS, INTRADAY_COLUMNS
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
-from marketbars.sinks.tables import overwrite_partitions, overwrite_table, path_exists, replace_partition
+from marketbars.sinks.tables import (overwrite_partitions, overwrite_table, path_exists, replace_partition,
+                                     table_exists)
 from marketbars.sinks.tables import read_table as read_written
 from marketbars.sources import configs as C
 from marketbars.sources import responses as R
 from marketbars.sources.tables import read_table
 
 
-def day_run_staging(responses: DataFrame, load_time=None) -> DataFrame:
-    """Canonical bars of each ticker's latest usable day response per run.
+def day_run_staging(responses: DataFrame, load_time=None, timespan: str = "day") -> DataFrame:
+    """Bars of each ticker's latest usable response per run, daily or of a finer ``timespan``.
 
     The run is the response's ``range_to``; ``load_time`` stamps the bars
     (default: the day after the run, at midnight).  Bodies are parsed once;
     the latest response per (ticker, run) is picked by a partially
     aggregating ``max`` over the parsed rows, then exploded.
     """
-    day = responses.where(F.col("timespan") == "day")
-    latest = R.latest_usable_responses(day, key=("ticker", "range_to"))
+    asked = responses.where(F.col("timespan") == timespan)
+    latest = R.latest_usable_responses(asked, key=("ticker", "range_to"))
     stamp = (F.lit(load_time).cast("timestamp_ntz") if load_time is not None
              else F.date_add("range_to", 1).cast("timestamp_ntz"))
-    bars = R.explode_bars(latest.withColumn("aud_ins_dttm", stamp), carry=("range_to",))
-    return bars.withColumnRenamed("range_to", "run_date").select(*BAR_COLUMNS, "run_date")
+    finer = timespan != "day"
+    bars = R.explode_bars(latest.withColumn("aud_ins_dttm", stamp), intraday=finer, carry=("range_to",))
+    return bars.withColumnRenamed("range_to", "run_date").select(
+        *(INTRADAY_COLUMNS if finer else BAR_COLUMNS), "run_date")
 
 
 def failure_status(exc: BaseException) -> str:
@@ -63,6 +70,15 @@ def _applied_runs(spark: SparkSession, audit_path: str) -> set:
     return {r[0] for r in rows}
 
 
+def _write_outcome(spark: SparkSession, folder: str, outbox: str, run_date: str, status: str,
+                   reason: str | None = None) -> None:
+    """Put the run's status message for each config into its part of the outbox."""
+    run = spark.createDataFrame([(dt.date.fromisoformat(run_date), status, reason)],
+                                "run_date date, status string, reason string")
+    messages = A.outcome_messages(run, outbox_recipients(spark, folder))
+    replace_partition(messages.drop("run_date"), outbox, "kind", "status")
+
+
 def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
                          load_time: str | None = None, target_path: str | None = None,
                          work_root: str | None = None) -> DataFrame:
@@ -95,7 +111,9 @@ def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = RUN_D
                                               keep=("position", "run_date")),
                                group=("run_date", "config_id"))
         digest = A.alert_digest(alerts, C.recipients_line(current))
-        replace_partition(digest, f"{root}/outbox", "run_date", run_date)
+        outbox = f"{root}/outbox/run_date={run_date}"
+        replace_partition(digest.drop("run_date"), outbox, "kind", "alert")
+        _write_outcome(spark, folder, outbox, run_date, "success")
     except Exception as exc:
         failed = spark.createDataFrame(
             [(dt.date.fromisoformat(run_date), failure_status(exc), 0, 0, 0, 0, 0)],
@@ -104,6 +122,8 @@ def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = RUN_D
         # a load that went through stays recorded as such when the alerts fail after it
         overwrite_partitions(failed.select(*AUDIT_COLUMNS),
                              f"{root}/failed-alerts" if loaded else audit_path, ("run_date",))
+        status = "load_error" if failure_status(exc) == "load_error" else "failed"
+        _write_outcome(spark, folder, f"{root}/outbox/run_date={run_date}", run_date, status, str(exc))
         raise
     finally:
         staging.unpersist()
@@ -124,3 +144,75 @@ def backfill_from_responses(spark: SparkSession, folder: str, target_path: str |
             .select("range_to").distinct().collect()]
     write_audit(spark, result.counts, f"{root}/audit", runs=tuple(runs))
     return W.read_target(spark, target)
+
+
+def hourly_target_load(spark: SparkSession, folder: str, target_path: str | None = None,
+                       work_root: str | None = None) -> DataFrame:
+    """Load every recorded hourly run into the stored hourly target, oldest first.
+
+    The target starts as the stored hourly history; a later call with the same
+    ``target_path`` merges into it.  Rejected bars and one audit row per run go to
+    tables under ``work_root``."""
+    root = work_root or scratch_path(spark, "hourly-load")
+    target = target_path or f"{root}/target"
+    if not table_exists(spark, target):
+        stored = read_table(spark, folder, "intraday_history").withColumn("event_date", F.col("event_datetime").cast("date"))
+        W.seed_target(stored, target, columns=HOURLY_TARGET_COLUMNS)
+    responses = read_table(spark, folder, "api_responses").where(F.col("timespan") == "hour")
+    result = upsert_hourly(spark, day_run_staging(responses, timespan="hour"), target, scratch_path(spark, "hourly-merge"))
+    overwrite_table(result.rejected, f"{root}/rejected-bars")
+    runs = [str(r[0]) for r in responses.select("range_to").distinct().collect()]
+    write_audit(spark, result.counts, f"{root}/audit", runs=tuple(runs))
+    return read_hourly(spark, target)
+
+
+def fetch_load_alert_runs(spark: SparkSession, folder: str, target_path: str | None = None,
+                          work_root: str | None = None) -> DataFrame:
+    """Plan, fetch, load and alert for every recorded run date; report each request.
+
+    Recorded responses answer the planned requests.  The answers land once, unparsed;
+    their bars are upserted run by run, and alerts, digests, failed requests and audit
+    rows are written under ``work_root``.  Runs in the target's ledger are not loaded again."""
+    root = work_root or scratch_path(spark, "fetch-runs")
+    target = target_from_history(spark, folder, target_path or f"{root}/target")
+    ledger = f"{target.rstrip('/')}-audit"
+    recorded = read_table(spark, folder, "api_responses").where((F.col("timespan") == "day") & (F.col("multiplier") == 1))
+    days = read_table(spark, folder, "api_responses").where(F.col("timespan") == "day").select(
+        F.col("range_to").alias("run_date")).distinct()
+    # each run asks for each watched symbol: the product is the plan
+    requests = days.crossJoin(request_plan(spark, folder).select("ticker"))
+    asked = requests.select("ticker", F.col("run_date").alias("range_to"),
+                            F.date_sub("run_date", LOOKBACK_DAYS).alias("range_from"))
+    fetched = R.final_answers(recorded.join(asked, ["ticker", "range_from", "range_to"], "left_semi"))
+    overwrite_table(fetched, f"{root}/answers")
+    answers = spark.read.parquet(f"{root}/answers")
+
+    outcomes = R.classify(answers).join(answers.select("response_id", "attempts"), "response_id").select(
+        "ticker", F.col("range_to").alias("run_date"), "attempts", "outcome", "bar_count")
+    report = requests.join(outcomes, ["run_date", "ticker"], "left").select(
+        "run_date", "ticker", F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        F.coalesce("outcome", F.lit(R.REQUEST_ERROR)).alias("outcome"),
+        F.coalesce("bar_count", F.lit(0)).alias("bar_count"))
+    overwrite_table(report.where(~F.col("outcome").isin(R.OK, R.EMPTY)), f"{root}/failed-requests")
+
+    overwrite_table(day_run_staging(answers), f"{root}/staging")
+    staging = spark.read.parquet(f"{root}/staging")
+    done = read_written(spark, ledger, schema=AUDIT_SCHEMA).where(F.col("status") == "success").select("run_date")
+    fresh = staging.join(done, "run_date", "left_anti")
+    # counted before the commit changes the target
+    changes = M.symbol_counts(fresh, M.plan_runs(W.touched_rows(W.read_target(spark, target), fresh), fresh))
+    overwrite_table(changes, f"{root}/changes")
+    result = W.upsert_into_table(spark, fresh, target, scratch_path(spark, "fetch-merge"))
+    overwrite_table(result.rejected, f"{root}/rejected-bars")
+    waiting = days.join(done, "run_date", "left_anti").collect()
+    write_audit(spark, result.counts, ledger, runs=tuple(str(r[0]) for r in waiting))
+
+    current = C.latest_parsed(C.parse_configs(read_table(spark, folder, "watch_configs")))
+    alerts = A.price_alerts(staging, C.threshold_entries(current).drop("entry"), keep=("position", "run_date"))
+    digest = A.alert_digest(A.alert_order(alerts, group=("run_date", "config_id")), C.recipients_line(current))
+    overwrite_partitions(digest, f"{root}/outbox", ("run_date", "kind"))
+    raised = alerts.groupBy("run_date", "exchange_symbol").agg(F.count(F.lit(1)).alias("alerts"))
+    counts = spark.read.parquet(f"{root}/changes").join(raised, ["run_date", "exchange_symbol"], "full")
+    return (report.join(counts.withColumnRenamed("exchange_symbol", "ticker"), ["run_date", "ticker"], "left")
+            .select(*report.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                       for c in ("inserted", "updated", "alerts")]))

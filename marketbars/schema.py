@@ -51,6 +51,9 @@ def _fields(names, extra=None):
 
 BAR_SCHEMA = _fields(BAR_COLUMNS)
 INTRADAY_SCHEMA = _fields(INTRADAY_COLUMNS)
+# The stored hourly target is partitioned by the date of the bar's start.
+HOURLY_TARGET_COLUMNS = INTRADAY_COLUMNS + ("event_date",)
+HOURLY_TARGET_SCHEMA = _fields(HOURLY_TARGET_COLUMNS)
 BATCH_SCHEMA = _fields(BATCH_COLUMNS)
 
 # Landed input tables, declared so nothing is inferred at read time.
@@ -77,6 +80,11 @@ TABLE_SCHEMAS = {
         "event_datetime TIMESTAMP_NTZ, trading_volume BIGINT, "
         "volume_weighted_average_price DOUBLE, open_price DOUBLE, close_price DOUBLE, "
         "highest_price DOUBLE, lowest_price DOUBLE, number_of_transactions BIGINT"),
+    "intraday_history": (
+        "aud_ins_dttm TIMESTAMP_NTZ, exchange_symbol STRING, event_datetime TIMESTAMP_NTZ, "
+        "trading_volume BIGINT, volume_weighted_average_price DOUBLE, open_price DOUBLE, "
+        "close_price DOUBLE, highest_price DOUBLE, lowest_price DOUBLE, "
+        "number_of_transactions BIGINT"),
     "watch_configs": (
         "config_id BIGINT, config_name STRING, updated_at TIMESTAMP_NTZ, doc STRING"),
 }

@@ -133,6 +133,21 @@ def latest_usable_per_request(responses: DataFrame,
                     F.col("latest.requested_at").alias("requested_at")))
 
 
+def final_answers(responses: DataFrame) -> DataFrame:
+    """The answer that ends each request, with the number of ``attempts`` up to it.
+
+    Answers are taken by time, then id, until one is not a 429 or none is left.  Only
+    ids, times and status codes are grouped; bodies join back by id."""
+    order = F.struct("requested_at", "response_id")
+    answers = responses.select(*REQUEST_KEY, order.alias("at"), "http_status").distinct()
+    ended = F.when(~F.col("http_status").eqNullSafe(F.lit(429)), F.col("at"))
+    last = answers.groupBy(*REQUEST_KEY).agg(F.coalesce(F.min(ended), F.max("at")).alias("end"))
+    taken = (answers.join(last, list(REQUEST_KEY)).where(F.col("at") <= F.col("end"))
+             .groupBy("end").agg(F.count_distinct("at").cast("int").alias("attempts"))
+             .select(F.col("end.response_id").alias("response_id"), "attempts"))
+    return responses.join(taken, "response_id").dropDuplicates(["response_id"])
+
+
 def retry_candidates(responses: DataFrame) -> DataFrame:
     """Requests none of whose attempts came back 200 with a JSON object body."""
     parsed = with_parsed_body(responses)

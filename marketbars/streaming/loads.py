@@ -86,22 +86,23 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily bars current while trade prints stream in.
 
-    Prints are appended to a store partitioned by trade date and batch id (a
-    replayed batch rewrites only its own partitions), sorted by symbol bucket.  Each
-    micro-batch then recomputes the bars of exactly the (symbol, date) keys it
-    touched, reading only the touched dates and buckets of the store and
-    keeping the latest delivery per trade id, so late prints and corrections
-    are absorbed without rewriting whole days.  The bar table's touched date
-    partitions are replaced in place.
+    Streaming state keeps each trade's current print and every (symbol, date) it has
+    stood under, so a correction that moves a trade also takes it out of its old bar.
+    Changed trades go to a store partitioned by trade date and batch id (a replayed
+    batch rewrites only its own partitions), sorted by symbol bucket.  Each micro-batch
+    recomputes the bars of exactly the (symbol, date) keys it touched, reading only
+    their dates and buckets.  The bar table's touched date partitions are replaced in place.
     """
     root = root or scratch_path(spark, "streaming-trade-bars")
     store, bars = f"{root}/trades", f"{root}/bars"
-    cols = ("trade_id", "exchange_symbol", "ts", "price", "size", "received_at")
+    here = F.struct("exchange_symbol", F.col("ts").cast("date").alias("trade_date"))
+    print_now = F.struct(here.alias("key"), "ts", "price", "size")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         work = f"{root}/work/epoch-{epoch_id}"
-        new = (batch.select(*cols)
-               .withColumn("trade_date", F.col("ts").cast("date"))
+        new = (batch.select("trade_id", "now", F.explode("keys").alias("key"))
+               .select("trade_id", "key.*", "now.ts", "now.price", "now.size",
+                       (F.col("key") == F.col("now.key")).alias("stands"))
                .withColumn("bucket", F.pmod(F.xxhash64("exchange_symbol"),
                                             F.lit(SYMBOL_BUCKETS)).cast("int"))
                .withColumn("epoch_id", F.lit(epoch_id)))
@@ -122,7 +123,9 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
                     .where(F.col("trade_date").isin(dates) & F.col("bucket").isin(buckets))
                     .join(touched, ["exchange_symbol", "trade_date",
                                                         "bucket"], "left_semi"))
-            current = B.dedup_trades(held.select(*cols), cols)
+            latest = F.max_by(F.struct("stands", "ts", "price", "size"), "epoch_id")
+            current = (held.groupBy("trade_id", "exchange_symbol", "trade_date").agg(latest.alias("t"))
+                       .where("t.stands").select("trade_id", "exchange_symbol", "t.ts", "t.price", "t.size"))
             rebuilt = B.with_load_time(
                 B.roll_up(current, "day", key_name="event_date", key_type="date"),
                 load_time, "event_date")
@@ -137,6 +140,8 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
         overwrite_partitions(read_written(spark, f"{work}/bars", schema=BAR_SCHEMA), bars,
                              ("event_date",))
 
-    stream = read_landed_stream(spark, folder, "trade_prints", max_files_per_trigger)
-    run_until_caught_up(stream, apply, f"{root}/checkpoint")
+    trades = (read_landed_stream(spark, folder, "trade_prints", max_files_per_trigger).groupBy("trade_id")
+              .agg(F.max_by(print_now, F.struct("received_at", "price", "size")).alias("now"),
+                   F.collect_set(here).alias("keys")))
+    run_until_caught_up(trades, apply, f"{root}/checkpoint", output_mode="update")
     return read_written(spark, bars, BAR_COLUMNS, schema=BAR_SCHEMA)

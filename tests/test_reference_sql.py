@@ -8,7 +8,7 @@ from marketbars.testing import diff_rows
 from tests.jobs import JOBS
 
 TABLES = ("trade_prints", "api_responses", "bar_history", "bar_batches",
-          "intraday_batches", "watch_configs")
+          "intraday_batches", "intraday_history", "watch_configs")
 
 
 NAMES = [n for n in sql.available() if n in JOBS]
