@@ -30,7 +30,7 @@ OUTCOME_TEXTS = {
     "failed": ("Error inesperado en el Proceso ETL", "Se encontró un error inesperado: "),
 }
 OUTBOX_SCHEMA = ("run_date DATE, config_id BIGINT, kind STRING, recipients STRING, subject STRING, "
-                 "alert_count BIGINT, body STRING, status STRING")
+                 "alert_count BIGINT, body STRING")
 
 
 def outcome_messages(runs: DataFrame, recipients: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def outcome_messages(runs: DataFrame, recipients: DataFrame) -> DataFrame:
     return runs.crossJoin(recipients.select("config_id", "recipients")).select(
         "run_date", "config_id", F.lit("status").alias("kind"), "recipients", subject.alias("subject"),
         F.lit(None).cast("bigint").alias("alert_count"),
-        F.concat(body, F.coalesce("reason", F.lit(""))).alias("body"), "status")
+        F.concat(body, F.coalesce("reason", F.lit(""))).alias("body"))
 
 
 def threshold_join(batch: DataFrame, thresholds: DataFrame) -> DataFrame:

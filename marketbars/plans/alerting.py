@@ -167,5 +167,7 @@ def run_outcome_messages(spark: SparkSession, folder: str, outbox_path: str | No
             "none of %d requests was answered", "requests")).alias("reason"))
     outbox = outbox_path or scratch_path(spark, "outbox")
     overwrite_partitions(A.outcome_messages(runs, outbox_recipients(spark, folder)), outbox, ("run_date", "kind"))
+    ended_well = F.col("subject") == A.OUTCOME_TEXTS["success"][0]
     return (read_written(spark, outbox, schema=A.OUTBOX_SCHEMA).where(F.col("kind") == "status")
-            .select("run_date", "config_id", "kind", "status", "recipients", "subject", "body"))
+            .select("run_date", "config_id", "kind", F.when(ended_well, "success").otherwise("failed").alias("status"),
+                    "recipients", "subject", "body"))

@@ -104,3 +104,16 @@ def test_late_and_split_runs_equal_all_runs_in_order(spark, small, scratch):
     runs = spark.read.parquet(f"{small}/bar_batches.parquet").select("run_date").distinct().count()
     audit = spark.read.parquet(f"{root}/audit")
     assert audit.count() == runs and audit.select("status").distinct().collect() == [("success",)]
+
+
+def test_moved_trades_leave_their_old_bars(spark, odd, scratch):
+    """Corrections that land later may give a trade another symbol or date."""
+    path = f"{scratch}/moved/trade_prints.parquet"
+    days = sorted(r[0] for r in spark.read.parquet(f"{odd}/trade_prints.parquet").select(
+        F.col("received_at").cast("date")).distinct().collect())
+    first, second = days[len(days) // 3], days[2 * len(days) // 3]
+    at = F.col("received_at")
+    for landed in (at >= second, at < first, (at >= first) & (at < second)):
+        _land(spark, odd, scratch, "trade_prints", landed, path)
+        got = stream_loads.streaming_trade_bars(spark, f"{scratch}/moved", root=f"{scratch}/moved-bars")
+    assert diff_rows(got.collect(), trades.clean_daily_bars(spark, odd).collect()) == ""
