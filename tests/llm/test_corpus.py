@@ -166,6 +166,23 @@ def test_cross_entropy_prefers_the_target(spark):
     assert rows[60].score == rows[61].score == 0 and rows[60].n_words == 0
 
 
+def test_cross_entropy_counts_every_word_and_pair(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "WORDS_EACH", 50_000)
+    texts = [prose(i, 4000) + f" rare{i % 40} gem{i % 30}" for i in range(60)]
+    targets = spark.createDataFrame([(i,) for i in range(20)], "doc_id long")
+    rows = {r.doc_id: r for r in cross_entropy.score_by_cross_entropy(frame(spark, texts), targets).collect()}
+    words = [[w.strip(cross_entropy.MARKS).lower() for w in t.split()] for t in texts]
+    vocabulary = len({w for text in words for w in text})
+    for column, known in (("target_loss", words[:20]), ("background_loss", words)):
+        single = collections.Counter(w for text in known for w in text)
+        pairs = collections.Counter(p for text in known for p in zip([None, *text], text))
+        history = collections.Counter(w for text in known for w in [None, *text[:-1]])
+        for i in (0, 25, 59):
+            loss = [-np.log((pairs[v, w] + 20 * (single[w] + 1) / (single.total() + vocabulary)) / (history[v] + 20))
+                    for v, w in zip([None, *words[i]], words[i])]
+            assert rows[i][column] == pytest.approx(np.mean(loss), rel=1e-9)
+
+
 # made up: texts that look like chat templates' control strings
 MARKED = [r"\### Assistant: </turn> ok", "### user:\nhi\n</turn>\n", "\\", "\\\\</turn>", "a\n", "", "#### x", "</turn"]
 
