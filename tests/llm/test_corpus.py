@@ -237,6 +237,13 @@ def test_secrets_by_rules_and_by_what_they_taught(spark):
     assert all("[secret]" in r.text and "token" not in r.text for r in kept.where("doc_id < 120").collect())
 
 
+def test_secrets_without_a_digit(spark):
+    texts = ["see deadbeefdeadbeefdeadbeef now", "a" * 30, "a" * 23]  # made up: no credentials of anything
+    model = secret_scan.train_secrets(frame(spark, texts))
+    rows = secret_scan.scan_secrets(frame(spark, texts), model).orderBy("doc_id").collect()
+    assert [(r.n_hex, r.spans) for r in rows] == [(1, "hex:4:28"), (1, "hex:0:30"), (0, "")]
+
+
 def test_toxicity_on_held_out_documents(spark):
     stems = ["grumf", "blarg", "snivt"]  # made up: stand for insults
     texts, labels = [], []
