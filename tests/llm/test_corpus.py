@@ -5,8 +5,10 @@ import hashlib
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -244,6 +246,22 @@ def test_secrets_without_a_digit(spark):
     assert [(r.n_hex, r.spans) for r in rows] == [(1, "hex:4:28"), (1, "hex:0:30"), (0, "")]
 
 
+def test_secrets_that_a_rule_covers_in_part():
+    token = "Zq/Xw/0123456789abcdef01234567/Kv/Rt"  # made up, like the tokens below: no credentials of anything
+    every = SimpleNamespace(secret=lambda examples: np.ones(len(examples), bool))
+    known, spans = secret_scan._all_spans(pa.array([f"see {token} now"]), every)[0]
+    assert known == [(10, 34, "hex")] and spans == [(4, 4 + len(token), "learnt"), *known]
+
+
+def test_the_wanted_share_of_secrets_is_found_when_they_are_hard_to_tell():
+    pick = random.Random(4)
+    examples = [b"\x01" + "".join(pick.choices("abcdef0123456789", k=20)).encode() + b"\x01" for _ in range(500)]
+    labels = np.arange(500) % 5 == 0
+    model = secret_scan.SecretModel(examples, labels, secret_scan.Training())
+    held = np.sort(np.concatenate([np.flatnonzero(labels)[::5], np.flatnonzero(~labels)[::5]]))
+    assert model.secret([examples[i] for i in held])[labels[held]].mean() >= 0.98
+
+
 def test_toxicity_on_held_out_documents(spark):
     stems = ["grumf", "blarg", "snivt"]  # made up: stand for insults
     texts, labels = [], []
