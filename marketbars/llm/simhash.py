@@ -58,16 +58,21 @@ def fingerprint_texts(texts: list[bytes], words_each: int = 3, seed: int = 42) -
     return out
 
 
+PRINTS = "doc_id long, text_hash long, fingerprint long"
+
+
 def fingerprints(docs: DataFrame, words_each: int = 3, seed: int = 42) -> DataFrame:
-    """doc_id and the fingerprint of its whole text, as a signed long."""
+    """doc_id, a hash of the text that tells rows of one doc_id apart, and the fingerprint
+    of the whole text, as signed longs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, max_bytes=2 << 20):
             found = fingerprint_texts([t.as_buffer().to_pybytes() for t in texts], words_each, seed)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), pa.array(found.view(np.int64))],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, fingerprint long"))
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text).alias("text_hash")).mapInArrow(run, PRINTS)
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:
@@ -210,10 +215,16 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BI
 
     Documents with equal fingerprints count once in the search.
     """
+    return _grouped(docs, words_each, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, words_each: int, max_bits: int) -> DataFrame:
+    """The fingerprints of all rows with the component_id of each."""
     spark = docs.sparkSession
     path = scratch_path(spark, "fingerprints")
     fingerprints(docs, words_each).write.parquet(path)
-    prints = spark.read.schema("doc_id long, fingerprint long").parquet(path)
+    prints = spark.read.schema(PRINTS).parquet(path)
     named = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = link_fingerprints(named, max_bits)
     for side in ("a", "b"):
@@ -221,14 +232,15 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BI
     reached = connected_components(links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
     groups = named.join(reached, named.first_id == reached.node, "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(groups, "fingerprint", "left")
 
 
 def drop_near_duplicates(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group: the one with the smallest doc_id, with all its
     columns.  Of rows with the same doc_id and text one stays; rows without a doc_id
     stay unless another such row has their text."""
-    groups = near_duplicates(docs.select("doc_id", "text"), words_each, max_bits)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    groups = _grouped(docs.select("doc_id", "text"), words_each, max_bits)
+    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id"), "text_hash").distinct()
+    # a doc_id may stand for several texts, of which only some are extra
+    same = (docs["doc_id"] == extra["extra_id"]) & (F.xxhash64(docs["text"].cast("string")) == extra["text_hash"])
+    return docs.join(extra, same, "left_anti").dropDuplicates(["doc_id", "text"])

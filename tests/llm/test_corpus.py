@@ -124,6 +124,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_a_doc_id_with_two_texts_loses_only_the_copy(spark):
+    one, two = prose(1, 300), prose(2, 300)
+    kept = simhash.drop_near_duplicates(frame(spark, [one, one, two, two], [1, 5, 5, 7]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, one), (5, two)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 230)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
