@@ -34,7 +34,8 @@ PASSAGE_BYTES = 1 << 20
 class Match:
     """``threshold``: least score, as a share of the item's score for itself.
     ``overlap``: least share of the question's, and of the answer's, word triples
-    that a passage must hold.  ``k1`` and ``b``: the constants of BM25."""
+    that a passage must hold; a part with one word changed, added or left out counts by
+    its unchanged words, as a short one has no triple left.  ``k1`` and ``b``: the constants of BM25."""
 
     threshold: float = 0.5
     overlap: float = 0.6
@@ -51,6 +52,18 @@ def _triples(terms: list[int]) -> set:
     return {tuple(terms[i:i + 3]) for i in range(max(1, len(terms) - 2))}
 
 
+def _edits(part: list[int], here: list[int]) -> int:
+    """Fewest words to change, add or leave out for ``part`` to stand in ``here``."""
+    last = list(range(len(part) + 1))
+    best = last[-1]
+    for word in here:
+        row = [0]
+        for i, own in enumerate(part):
+            row.append(min(last[i] + (own != word), last[i + 1] + 1, row[i] + 1))
+        best, last = min(best, row[-1]), row
+    return best
+
+
 def question_and_answer(text: str) -> tuple[str, str]:
     """An item's last sentence is its answer; an item of one sentence is both."""
     parts = re.split(r"(?<=[.!?])\s+", text.strip())
@@ -76,9 +89,18 @@ class Index:
         self.weights = (weights / weights.sum(axis=0)).astype(np.float32)
         edges = np.arange(0, len(items), BLOCK_ITEMS)
         self.best = np.maximum.reduceat(self.weights, edges, axis=1)
-        self.parts = [[_triples([self.number[w] for w in _terms(p)]) for p in question_and_answer(t)] for _, t in items]
+        parts = [[[self.number[w] for w in _terms(p)] for p in question_and_answer(t)] for _, t in items]
+        self.parts = [[(p, _triples(p)) for p in pair] for pair in parts]
         self.stride = int(max(lengths.max(), 16))
 
+    def _overlap(self, part: list[int], triples: set, here: list[int], shared: set) -> float:
+        found = sum(t in shared if len(t) == 3 else shared.issuperset(t) for t in triples)
+        share = found / len(triples)
+        # one edit breaks at most three triples
+        if share < self.match.overlap and len(part) > 2 and len(triples) - found <= 3 and _edits(part, here) <= 1:
+            share = max(share, 1 - 1 / len(part))
+        return share
+
     def search(self, codes: np.ndarray, words: pa.Array, first: np.ndarray) -> list[tuple]:
         """(text, item, score, question overlap, answer overlap, first word of the
         passage) for each item found, the best passage of each text.
@@ -114,10 +136,8 @@ class Index:
                 doc = int(np.searchsorted(before, which, side="right")) - 1
                 begin = int((which - before[doc]) * self.stride)
                 here = terms[first[doc] + begin:min(first[doc] + begin + 2 * self.stride, first[doc + 1])].tolist()
-                shared = _triples(here) if len(here) > 2 else set()
-                loose = set(here)
-                overlaps = [sum(t in shared if len(t) == 3 else loose.issuperset(t) for t in part) / len(part)
-                            for part in self.parts[item]]
+                shared = {*here, *(_triples(here) if len(here) > 2 else ())}
+                overlaps = [self._overlap(*part, here, shared) for part in self.parts[item]]
                 if min(overlaps) >= self.match.overlap and (score,) > found.get((doc, item), (0,))[:1]:
                     found[doc, item] = (score, *overlaps, begin)
         return [(*k, *v) for k, v in sorted(found.items())]

@@ -165,6 +165,16 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 4]
 
 
+def test_benchmark_items_with_a_changed_word_in_a_short_answer(spark):
+    questions = [prose(2000 + i, 30) + "." for i in range(4)]
+    answers = ["Opal ruby jade.", "Opal ruby jade onyx.", "Zinc agate iron gold tin.", "Opal ruby jade."]
+    benchmark = spark.createDataFrame([(i, f"{q} {a}") for i, (q, a) in enumerate(zip(questions, answers))], "item_id long, text string")
+    there = ["Opal ruby lead.", "Opal lead jade onyx.", "Zinc agate lead gold tin.", "Opal lead lead."]
+    docs = frame(spark, [f"{prose(i, 50)} {q} {a} {prose(9 + i, 50)}" for i, (q, a) in enumerate(zip(questions, there))])
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_cross_entropy_prefers_the_target(spark):
     other = "zinc opal ruby jade onyx agate".split()
     texts = [prose(i, 80) for i in range(30)] + [" ".join(random.Random(i).choices(other, k=80)) for i in range(30)] + [None, ""]
