@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from marketbars.session import scratch_path
 
-from . import (chat, cross_entropy, decontamination, divergence, licenses, packing, repair, secret_scan, simhash,
-               toxicity)
+from . import (chat, cross_entropy, decontamination, divergence, hard_negatives, licenses, packing, prefix_forest, repair,
+               secret_scan, simhash, spelling, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,18 @@ def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Compare all documents with those that are labelled as of good quality."""
     good = _table(spark, folder, "labels").where("quality = 1")
     return cross_entropy.score_by_cross_entropy(_table(spark, folder, "documents"), good)
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Mine hard negatives for every hundredth row of the given vectors."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Search all embeddings for the nearest of every fiftieth."""
+    return prefix_forest.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The usual form of every word of five letters or more that the documents hold three times."""
+    return spelling.group_variants(docs, min_length=5, min_count=3, ratio=2)
