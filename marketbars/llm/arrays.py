@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,7 +25,15 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
         for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
             yield batch.slice(lo, hi - lo), texts.slice(lo, hi - lo)
-    pa.default_memory_pool().release_unused()  # workers live on and share the executor's memory
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: workers live on after a task and share the executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library keeps what numpy frees; not every one can return it
+    if trim:
+        trim(0)
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:

@@ -20,8 +20,8 @@ from .arrays import starts_of, take_runs
 
 #: Words whose ids a worker keeps between batches; beyond it, it starts afresh.
 KEPT_WORDS = 1_200_000
-#: Text to encode at a time: the more, the fewer words are looked up twice.
-ENCODED_BYTES = 10 << 20
+#: Text to encode at a time: the more, the fewer words are looked up twice, and the more memory a task takes.
+ENCODED_BYTES = 3 << 20
 WHITE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]"
 #: Punctuation that the splitter cuts from the end of a word.
 MARKS = ",.;:!?"

@@ -115,6 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
             ids, lengths = encoder.encode(texts)
             held.append((rows.column(0), lengths + 1,
                          np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")))
+            del rows, texts, ids, lengths  # a block takes memory of its own
             if sum(len(h[2]) for h in held) >= block_ids:
                 yield block()
         if held:

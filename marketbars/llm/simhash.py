@@ -11,6 +11,7 @@ all of them, and every pair that meets this way is verified bit by bit.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,11 +94,16 @@ def _error_patterns() -> np.ndarray:
     return table
 
 
+@functools.cache
+def _decoder() -> tuple[np.ndarray, np.ndarray]:
+    """Remainder of each upper half of a word, and the change that each remainder tells of."""
+    return _remainders(np.arange(4096, dtype=np.int64) << 11), _error_patterns()
+
+
 def codewords(words: np.ndarray) -> np.ndarray:
     """Number (12 bits) of the codeword nearest to each 23-bit word."""
-    if not hasattr(codewords, "table"):
-        codewords.table = _error_patterns()[_remainders(np.arange(1 << 23, dtype=np.int64))].astype(np.int32)
-    return (words ^ codewords.table[words]) >> 11
+    upper, changes = _decoder()
+    return (words ^ changes[upper[words >> 11] ^ words & 2047]) >> 11
 
 
 def search_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
