@@ -13,14 +13,10 @@ from marketbars.plans.loads import AUDIT_COLUMNS, target_from_history
 from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
-from marketbars.sinks.tables import overwrite_partitions, overwrite_table, table_exists
+from marketbars.sinks.tables import overwrite_partitions
 from marketbars.sinks.tables import read_table as read_written
 from marketbars.streaming.common import read_landed_stream, run_until_caught_up
-
-
-# Symbol buckets of the stream's print store: a micro-batch reads back only
-# the buckets (and dates) holding the symbols it touched.
-SYMBOL_BUCKETS = 64
+from marketbars.streaming.prints import keep_summary_current
 
 
 LANDED_SCHEMA = StructType([*BAR_SCHEMA.fields, StructField("run_date", DateType()),
@@ -86,62 +82,16 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily bars current while trade prints stream in.
 
-    Streaming state keeps each trade's current print and every (symbol, date) it has
-    stood under, so a correction that moves a trade also takes it out of its old bar.
-    Changed trades go to a store partitioned by trade date and batch id (a replayed
-    batch rewrites only its own partitions), sorted by symbol bucket.  Each micro-batch
-    recomputes the bars of exactly the (symbol, date) keys it touched, reading only
-    their dates and buckets.  The bar table's touched date partitions are replaced in place.
+    A correction replaces the print it corrects, wherever that stood, and late prints count
+    toward their own date.  The bar table holds one row for each symbol and date with a valid
+    print; each micro-batch replaces the dates it touches.
     """
     root = root or scratch_path(spark, "streaming-trade-bars")
-    store, bars = f"{root}/trades", f"{root}/bars"
-    here = F.struct("exchange_symbol", F.col("ts").cast("date").alias("trade_date"))
-    print_now = F.struct(here.alias("key"), "ts", "price", "size")
+    bars = f"{root}/bars"
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        work = f"{root}/work/epoch-{epoch_id}"
-        new = (batch.select("trade_id", "now", F.explode("keys").alias("key"))
-               .select("trade_id", "key.*", "now.ts", "now.price", "now.size",
-                       (F.col("key") == F.col("now.key")).alias("stands"))
-               .withColumn("bucket", F.pmod(F.xxhash64("exchange_symbol"),
-                                            F.lit(SYMBOL_BUCKETS)).cast("int"))
-               .withColumn("epoch_id", F.lit(epoch_id)))
-        if not table_exists(spark, f"{work}/bars"):
-            touched = new.select("exchange_symbol", "trade_date", "bucket").distinct().persist()
-            parts = touched.select("trade_date", "bucket").distinct().collect()
-            if not parts:
-                touched.unpersist()
-                return
-            # one file per date and batch, sorted by bucket and symbol so the
-            # read-back below skips row groups of untouched buckets
-            laid_out = new.hint("rebalance", "trade_date").sortWithinPartitions("bucket",
-                                                                          "exchange_symbol")
-            overwrite_partitions(laid_out, store, ("trade_date", "epoch_id"), cluster=False)
-            dates = sorted({r[0] for r in parts})
-            buckets = sorted({r[1] for r in parts})
-            held = (spark.read.parquet(store)
-                    .where(F.col("trade_date").isin(dates) & F.col("bucket").isin(buckets))
-                    .join(touched, ["exchange_symbol", "trade_date",
-                                                        "bucket"], "left_semi"))
-            latest = F.max_by(F.struct("stands", "ts", "price", "size"), "epoch_id")
-            current = (held.groupBy("trade_id", "exchange_symbol", "trade_date").agg(latest.alias("t"))
-                       .where("t.stands").select("trade_id", "exchange_symbol", "t.ts", "t.price", "t.size"))
-            rebuilt = B.with_load_time(
-                B.roll_up(current, "day", key_name="event_date", key_type="date"),
-                load_time, "event_date")
-            keys = touched.select("exchange_symbol", F.col("trade_date").alias("event_date"))
-            kept = (read_written(spark, bars, schema=BAR_SCHEMA)
-                    .where(F.col("event_date").isin(dates))
-                    .select(*BAR_COLUMNS).join(keys, ["exchange_symbol", "event_date"],
-                                               "left_anti"))
-            out = rebuilt.select(*BAR_COLUMNS).unionByName(kept)
-            overwrite_table(out, f"{work}/bars", ("event_date",))
-            touched.unpersist()
-        overwrite_partitions(read_written(spark, f"{work}/bars", schema=BAR_SCHEMA), bars,
-                             ("event_date",))
-
-    trades = (read_landed_stream(spark, folder, "trade_prints", max_files_per_trigger).groupBy("trade_id")
-              .agg(F.max_by(print_now, F.struct("received_at", "price", "size")).alias("now"),
-                   F.collect_set(here).alias("keys")))
-    run_until_caught_up(trades, apply, f"{root}/checkpoint", output_mode="update")
+    def roll_up(prints: DataFrame) -> DataFrame:
+        return B.with_load_time(B.roll_up(prints, "day", key_name="event_date", key_type="date"),
+                                load_time, "event_date").select(*BAR_COLUMNS)
+
+    keep_summary_current(spark, folder, root, bars, roll_up, BAR_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return read_written(spark, bars, BAR_COLUMNS, schema=BAR_SCHEMA)

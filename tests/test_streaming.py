@@ -117,3 +117,45 @@ def test_moved_trades_leave_their_old_bars(spark, odd, scratch):
         _land(spark, odd, scratch, "trade_prints", landed, path)
         got = stream_loads.streaming_trade_bars(spark, f"{scratch}/moved", root=f"{scratch}/moved-bars")
     assert diff_rows(got.collect(), trades.clean_daily_bars(spark, odd).collect()) == ""
+
+
+PRINTS = ("trade_id BIGINT, exchange_symbol STRING, ts TIMESTAMP_NTZ, price DOUBLE, size BIGINT, venue STRING, "
+          "conditions ARRAY<STRING>, received_at TIMESTAMP_NTZ")
+
+
+def _trade(trade_id, day, price, received, symbol="AAA", size=10):
+    """A made-up execution on a day of January, received on another."""
+    return trade_id, symbol, dt.datetime(2024, 1, day, 15), price, size, None, None, dt.datetime(2024, 1, received, 16)
+
+
+def _land_rows(spark, rows, folder):
+    spark.createDataFrame(rows, PRINTS).coalesce(1).write.mode("append").parquet(f"{folder}/trade_prints.parquet")
+
+
+def test_a_date_whose_only_trade_moves_or_is_voided_has_no_bar(spark, scratch):
+    for landed, dates in (([_trade(1, 2, 9.0, 2), _trade(2, 3, 9.0, 3), _trade(3, 4, 9.0, 4)], [2, 3, 4]),
+                          ([_trade(1, 5, 9.0, 6), _trade(3, 4, None, 6)], [3, 5]),
+                          ([_trade(3, 4, 8.0, 7)], [3, 4, 5])):
+        _land_rows(spark, landed, scratch)
+        got = stream_loads.streaming_trade_bars(spark, scratch, root=f"{scratch}/emptied")
+        assert sorted(r.event_date.day for r in got.collect()) == dates
+
+
+def test_tick_alerts_follow_corrections_in_any_order(spark, scratch):
+    doc = '{"stocks": ["AAA"], "thresholds": {"AAA": {"min": 10, "max": 20}}, "send_to": ["a@example.com"]}'  # made up
+    first, second, third = ([_trade(1, 2, 9.5, 2), _trade(2, 2, 9.0, 2), _trade(3, 3, 8.0, 3), _trade(4, 3, 1.0, 3, "BBB")],
+                            [_trade(2, 2, 11.0, 4), _trade(3, 3, 12.0, 4)],  # takes breaches back
+                            [_trade(3, 3, 7.0, 5), _trade(4, 3, 6.0, 5), _trade(1, 2, 9.5, 2)])  # and brings some again
+    want = {(2, 1, 9.5), (3, 2, 6.0)}
+    for i, order in enumerate([(first, second, third), (third, first, second)]):
+        folder = f"{scratch}/order-{i}"
+        spark.createDataFrame([(1, "k", dt.datetime(2024, 1, 1), doc)], "config_id BIGINT, config_name STRING, "
+                              "updated_at TIMESTAMP_NTZ, doc STRING").write.parquet(f"{folder}/watch_configs.parquet")
+        seen = []
+        for landed in order:  # the stream stops and starts again between landings
+            _land_rows(spark, landed, folder)
+            got = stream_alerts.streaming_tick_alerts(spark, folder, root=f"{folder}/stream").collect()
+            seen.append({(r.event_date.day, r.breaching_prints, r.lowest_price) for r in got})
+        assert seen[-1] == want and (i or seen[:2] == [{(2, 2, 9.0), (3, 1, 8.0)}, {(2, 1, 9.5)}])
+        outbox = spark.read.parquet(f"{folder}/stream/outbox").select("config_id", "exchange_symbol", "event_date", "recipients")
+        assert outbox.count() == outbox.distinct().count() == 2 and outbox.first().recipients == "a@example.com"
