@@ -194,6 +194,18 @@ def insert_missing(target: DataFrame, staging: DataFrame,
     return staging.join(held, keys, "left_anti").select(*staging.columns)
 
 
+def without_stored_appends(target: DataFrame, staging: DataFrame, key: tuple[str, ...] = KEY_DAILY) -> DataFrame:
+    """``staging`` without the rows with an incomplete key that ``target`` holds already, each as often as it
+    does.  Merging appends such rows every time; without them, a load can be repeated."""
+    same = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in target.columns]
+    held = (target.where(~key_is_complete(key)).groupBy(*target.columns).agg(F.count(F.lit(1)).alias("held"))
+            .select("held", *[F.col(c).alias(f"held_{c}") for c in target.columns]))
+    copy = F.row_number().over(Window.partitionBy(*target.columns).orderBy(F.lit(1)))
+    new = staging.where(~key_is_complete(key)).withColumn("copy", copy).join(held, same, "left").where(
+        F.col("copy") > F.coalesce("held", F.lit(0)))
+    return staging.where(key_is_complete(key)).unionByName(new.select(*staging.columns))
+
+
 def merge_preview(target: DataFrame, staging: DataFrame, key: tuple[str, ...] = KEY_DAILY,
                   by: str = "event_date") -> DataFrame:
     """Per ``by`` value (null included): rows one merge would update, insert,

@@ -24,6 +24,7 @@ from marketbars.plans.alerting import outbox_recipients
 from marketbars.plans.ingest import request_plan
 from marketbars.plans.loads import (AUDIT_COLUMNS, AUDIT_SCHEMA, read_hourly, target_from_history, upsert_hourly,
                                     write_audit)
+from marketbars.plans.runlog import finish_loads, load_runs
 from marketbars.schema import BAR_COLUMNS, HOURLY_TARGET_COLUMNS, INTRADAY_COLUMNS
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
@@ -99,11 +100,9 @@ def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = RUN_D
             R.with_parsed_body(responses).where(R.usable()).select("response_id"),
             "response_id", "left_anti")
         replace_partition(rejected_responses, f"{root}/rejected-responses", "run_date", run_date)
+        finish_loads(spark, target)
         if dt.date.fromisoformat(run_date) not in _applied_runs(spark, audit_path):
-            # a stage of its own for each attempt: an older one may predate other runs' commits
-            result = W.upsert_into_table(spark, staging, target, scratch_path(spark, f"merge-{run_date}"))
-            write_audit(spark, result.counts, audit_path, runs=(run_date,))
-            replace_partition(result.rejected, f"{root}/rejected-bars", "run_date", run_date)
+            load_runs(spark, staging, target, audit_path, f"{root}/rejected-bars", (run_date,))
         loaded = True
         configs = C.parse_configs(read_table(spark, folder, "watch_configs"))
         current = C.latest_parsed(configs)
@@ -133,16 +132,19 @@ def daily_load_and_alert(spark: SparkSession, folder: str, run_date: str = RUN_D
 def backfill_from_responses(spark: SparkSession, folder: str, target_path: str | None = None,
                             work_root: str | None = None) -> DataFrame:
     """Replay every recorded daily run from the responses onto the target,
-    oldest run first, in one pass; one audit row per run."""
+    oldest run first, in one pass; one audit row per run.
+
+    A later call replays all runs again, with responses that have landed since.  It
+    changes nothing where there are none."""
     root = work_root or scratch_path(spark, "response-backfill")
     target = target_from_history(spark, folder, target_path or f"{root}/target")
     responses = read_table(spark, folder, "api_responses")
-    staging = day_run_staging(responses)
-    result = W.upsert_into_table(spark, staging, target, f"{root}/merge")
+    finish_loads(spark, target)
+    staging = M.without_stored_appends(W.read_target(spark, target), day_run_staging(responses))
     # every recorded run gets an audit row, also runs without a usable response
     runs = [str(r[0]) for r in responses.where(F.col("timespan") == "day")
             .select("range_to").distinct().collect()]
-    write_audit(spark, result.counts, f"{root}/audit", runs=tuple(runs))
+    load_runs(spark, staging, target, f"{root}/audit", f"{root}/rejected-bars", tuple(runs))
     return W.read_target(spark, target)
 
 
@@ -195,24 +197,24 @@ def fetch_load_alert_runs(spark: SparkSession, folder: str, target_path: str | N
         F.coalesce("bar_count", F.lit(0)).alias("bar_count"))
     overwrite_table(report.where(~F.col("outcome").isin(R.OK, R.EMPTY)), f"{root}/failed-requests")
 
+    finish_loads(spark, target)
     overwrite_table(day_run_staging(answers), f"{root}/staging")
     staging = spark.read.parquet(f"{root}/staging")
     done = read_written(spark, ledger, schema=AUDIT_SCHEMA).where(F.col("status") == "success").select("run_date")
     fresh = staging.join(done, "run_date", "left_anti")
     # counted before the commit changes the target
     changes = M.symbol_counts(fresh, M.plan_runs(W.touched_rows(W.read_target(spark, target), fresh), fresh))
-    overwrite_table(changes, f"{root}/changes")
-    result = W.upsert_into_table(spark, fresh, target, scratch_path(spark, "fetch-merge"))
-    overwrite_table(result.rejected, f"{root}/rejected-bars")
+    counted = changes.schema
+    overwrite_partitions(changes, f"{root}/changes", ("run_date",))  # an interrupted call's counts stay
     waiting = days.join(done, "run_date", "left_anti").collect()
-    write_audit(spark, result.counts, ledger, runs=tuple(str(r[0]) for r in waiting))
+    load_runs(spark, fresh, target, ledger, f"{root}/rejected-bars", tuple(str(r[0]) for r in waiting))
 
     current = C.latest_parsed(C.parse_configs(read_table(spark, folder, "watch_configs")))
     alerts = A.price_alerts(staging, C.threshold_entries(current).drop("entry"), keep=("position", "run_date"))
     digest = A.alert_digest(A.alert_order(alerts, group=("run_date", "config_id")), C.recipients_line(current))
     overwrite_partitions(digest, f"{root}/outbox", ("run_date", "kind"))
     raised = alerts.groupBy("run_date", "exchange_symbol").agg(F.count(F.lit(1)).alias("alerts"))
-    counts = spark.read.parquet(f"{root}/changes").join(raised, ["run_date", "exchange_symbol"], "full")
+    counts = read_written(spark, f"{root}/changes", schema=counted).join(raised, ["run_date", "exchange_symbol"], "full")
     return (report.join(counts.withColumnRenamed("exchange_symbol", "ticker"), ["run_date", "ticker"], "left")
             .select(*report.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                        for c in ("inserted", "updated", "alerts")]))

@@ -114,3 +114,32 @@ def test_json_must_end_with_its_value(spark):
              '{"a": 1, "a": 2}': True, "": False, '{"a"': False, "null": True}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_json_text(F.col("t")).isNotNull().alias("ok"))
     assert {r.t: r.ok for r in rows.collect()} == texts
+
+
+@pytest.mark.parametrize("step", ["commit_upsert", "write_audit"])
+def test_a_rerun_after_a_crash_gives_the_rows_of_one_clean_run(spark, odd, scratch, monkeypatch, step):
+    """The first run dies before or after its rows are in the target, and is started again."""
+    from marketbars.plans import runlog
+    run = "2024-06-24"
+    clean = pipeline.daily_load_and_alert(spark, odd, run, target_path=f"{scratch}/clean").collect()
+    target = f"{scratch}/crashed-target"
+    with monkeypatch.context() as broken:
+        broken.setattr(W if step == "commit_upsert" else runlog, step, lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.daily_load_and_alert(spark, odd, run, target_path=target)
+    again = pipeline.daily_load_and_alert(spark, odd, run, target_path=target)
+    assert not diff_rows(again.collect(), clean)
+    audits = [spark.read.parquet(f"{t}-audit").collect() for t in (target, f"{scratch}/clean")]
+    assert not diff_rows(*audits)
+
+
+def test_a_second_backfill_adds_just_what_landed_since(spark, odd, scratch):
+    landing = f"{scratch}/later"
+    spark.read.parquet(f"{odd}/bar_history.parquet").write.parquet(f"{landing}/bar_history.parquet")
+    responses = spark.read.parquet(f"{odd}/api_responses.parquet")
+    old = "range_to < date'2024-06-10'"
+    for landed in (responses.where(old), responses.where(f"not ({old})"), responses.limit(0)):
+        landed.coalesce(1).write.mode("append").parquet(f"{landing}/api_responses.parquet")
+        got = pipeline.backfill_from_responses(spark, landing, work_root=f"{scratch}/twice")
+    want = pipeline.backfill_from_responses(spark, odd)
+    assert not diff_rows(got.collect(), want.collect())
