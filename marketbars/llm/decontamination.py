@@ -1,10 +1,12 @@
 """Find benchmark items in training documents by BM25 with block-max pruning.
 
-The index holds the benchmark's items; every passage of every document is a query.
-An item's weights are scaled so that its own text scores 1, which makes one
-threshold fit short and long items.  Items stand in blocks.  The best weight that a
-term has in a block bounds what it can add there, so a block is scored only if the
-bounds of a passage's terms reach the threshold.  What scores above it is verified:
+The index lists, for each term, the benchmark's items that hold it; every passage of
+every document is a query.  An item's weights are scaled so that its own text scores 1,
+which makes one threshold fit short and long items.  Items stand in blocks, and a term's
+list also says the best weight that it has in each block.  Terms whose best weights
+together stay far below the threshold, mostly those with the longest lists, are skipped
+and only counted at their best.  The others' block weights then bound what a block can
+score, and only blocks that may reach the threshold are scored.  What does is verified:
 both the item's question and its answer must stand in the passage.
 """
 
@@ -21,13 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import split_words, text_slices
+from .arrays import split_words, take_runs, text_slices
+from .vectors import parts_for
 
-BLOCK_ITEMS = 8
-#: Items whose index a task holds at a time; a larger benchmark takes further passes over the documents.
-INDEX_ITEMS = 2048
-#: Text searched at a time; a task holds a bound for each of its terms and each block.
+BLOCK_ITEMS = 4
+#: Items in one broadcast index, which bounds its size; a larger benchmark takes further passes over the
+#: documents, with the same results.
+INDEX_ITEMS = 1 << 15
 PASSAGE_BYTES = 1 << 20
+#: List entries added up at a time.
+ENTRIES = 1 << 22
+#: Share of the threshold that skipped terms may add at most.
+SKIPPED = 0.1
 
 
 @dataclass(frozen=True)
@@ -70,28 +77,43 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, text)
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """Of all items: their number, mean and greatest length in words, and for each term how many hold it."""
+
+    items: int
+    mean_length: float
+    longest: int
+    holders: dict[str, int]
+
+
 class Index:
-    """Block-max index of some items; immutable once built."""
+    """Inverted index of some items with block-max weights; immutable once built."""
 
-    def __init__(self, items: list[tuple[int, str]], match: Match):
+    def __init__(self, items: list[tuple[int, str]], match: Match, known: Statistics):
         self.match, self.item_ids = match, [i for i, _ in items]
         texts = [_terms(t) for _, t in items]
         self.number = {w: n for n, w in enumerate(sorted({w for t in texts for w in t}))}
         self.words = pa.array(list(self.number), pa.string())
-        counts = np.zeros((len(self.number), len(items)), np.float32)
-        for i, terms in enumerate(texts):
-            np.add.at(counts[:, i], [self.number[w] for w in terms], 1)
-        lengths = counts.sum(axis=0)
-        holders = (counts > 0).sum(axis=1)
-        rarity = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
-        norm = match.k1 * (1 - match.b + match.b * lengths / lengths.mean())
-        weights = rarity[:, None] * counts * (match.k1 + 1) / (counts + norm)
-        self.weights = (weights / weights.sum(axis=0)).astype(np.float32)
-        edges = np.arange(0, len(items), BLOCK_ITEMS)
-        self.best = np.maximum.reduceat(self.weights, edges, axis=1)
+        self.blocks = -(-len(items) // BLOCK_ITEMS)
+        lengths = np.array([len(t) for t in texts])
+        entries, counts = np.unique(np.concatenate([np.array([self.number[w] for w in t], np.int64) * len(items) + i
+                                                    for i, t in enumerate(texts)]), return_counts=True)
+        term, self.item = np.divmod(entries, len(items))
+        holders = np.array([known.holders[w] for w in self.number])
+        rarity = np.log1p((known.items - holders + 0.5) / (holders + 0.5))
+        norm = match.k1 * (1 - match.b + match.b * lengths / known.mean_length)
+        weights = rarity[term] * counts * (match.k1 + 1) / (counts + norm[self.item])
+        self.weight = weights / np.bincount(self.item, weights)[self.item]
+        # where each term's items of each block begin, and the best weight among them
+        self.cells, self.begin = np.unique(term * self.blocks + self.item // BLOCK_ITEMS, return_index=True)
+        self.best = np.maximum.reduceat(self.weight, self.begin)
+        self.begin = np.append(self.begin, len(self.item))
+        self.lists = np.searchsorted(self.cells, np.arange(len(self.number) + 1) * self.blocks)
+        self.most = np.maximum.reduceat(self.best, self.lists[:-1])
         parts = [[[self.number[w] for w in _terms(p)] for p in question_and_answer(t)] for _, t in items]
         self.parts = [[(p, _triples(p)) for p in pair] for pair in parts]
-        self.stride = int(max(lengths.max(), 16))
+        self.stride = max(known.longest, 16)
 
     def _overlap(self, part: list[int], triples: set, here: list[int], shared: set) -> float:
         found = sum(t in shared if len(t) == 3 else shared.issuperset(t) for t in triples)
@@ -101,6 +123,41 @@ class Index:
             share = max(share, 1 - 1 / len(part))
         return share
 
+    def _promising(self, term: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(passage, block) pairs whose bound reaches the threshold, for passages with the terms
+        ``term[starts[i]:ends[i]]``."""
+        passage = np.repeat(np.arange(len(starts)), ends - starts)
+        most = self.most[term]
+        enough = np.bincount(passage, most) >= self.match.threshold - 1e-9
+        length = (self.lists[1:] - self.lists[:-1])[term]
+        order = np.lexsort((most / length, passage))  # least weight for the length of its list comes first
+        total = np.cumsum(most[order])
+        used = np.empty(len(term), bool)
+        used[order] = total - np.concatenate([[0], total])[starts][passage] > SKIPPED * self.match.threshold
+        rest = np.bincount(passage, np.where(used, 0, most), len(starts))
+        used &= enough[passage]
+        work = np.cumsum(np.bincount(passage, np.where(used, length, 0), len(starts)) + self.blocks)
+        cuts = [0, *(np.flatnonzero(np.diff(work // ENTRIES)) + 1).tolist(), len(starts)]
+        for a, b in zip(cuts, cuts[1:]):
+            some = np.flatnonzero(used[starts[a]:ends[b - 1]]) + starts[a] if b > a else used[:0]
+            if len(some):
+                best, times = take_runs(self.best, self.lists, term[some])
+                cells, _ = take_runs(self.cells, self.lists, term[some])
+                cell = cells - np.repeat((term[some] - (passage[some] - a)) * self.blocks, times)
+                bounds = np.bincount(cell, best, (b - a) * self.blocks).reshape(b - a, self.blocks) + rest[a:b, None]
+                for row, block in zip(*np.nonzero(bounds >= self.match.threshold - 1e-9)):
+                    if enough[a + row]:
+                        yield a + row, int(block)
+
+    def _block_scores(self, terms: np.ndarray, block: int) -> np.ndarray:
+        """Scores of a block's items for a passage with these terms."""
+        wanted = terms * self.blocks + block
+        at = np.minimum(np.searchsorted(self.cells, wanted), len(self.cells) - 1)
+        at = at[self.cells[at] == wanted]
+        weight, _ = take_runs(self.weight, self.begin, at)
+        item, _ = take_runs(self.item, self.begin, at)
+        return np.bincount(item - block * BLOCK_ITEMS, weight, BLOCK_ITEMS)
+
     def search(self, codes: np.ndarray, words: pa.Array, first: np.ndarray) -> list[tuple]:
         """(text, item, score, question overlap, answer overlap, first word of the
         passage) for each item found, the best passage of each text.
@@ -125,11 +182,9 @@ class Index:
         passage, term = np.divmod(keys, len(self.words))
         starts = np.concatenate([[0], np.flatnonzero(np.diff(passage)) + 1])
         ends = np.append(starts[1:], len(passage))
-        bounds = np.add.reduceat(self.best[term], starts, axis=0)
         found: dict[tuple[int, int], tuple] = {}
-        for row, block in zip(*np.nonzero(bounds >= self.match.threshold - 1e-4)):
-            items = slice(block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS)
-            scores = self.weights[term[starts[row]:ends[row]], items].sum(axis=0)
+        for row, block in self._promising(term, starts, ends):
+            scores = self._block_scores(term[starts[row]:ends[row]], block)
             for i in np.flatnonzero(scores >= self.match.threshold):
                 item, score = int(block * BLOCK_ITEMS + i), float(scores[i])
                 which = int(passage[starts[row]])
@@ -147,16 +202,31 @@ FOUND = ("doc_id long, item_id long, score double, question_overlap double, answ
          "passage_start long")
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's different terms, and its length in a row without a term."""
+    for batch in batches:
+        terms = [_terms(t) for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
+        rows = [(w, 1) for t in terms for w in set(t)] + [(None, len(t)) for t in terms]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
+                                         ["term", "n"])
+
+
 def _indexes(benchmark: DataFrame, match: Match) -> Iterator[Index]:
-    """Indexes of all items with a word, ``INDEX_ITEMS`` at a time in order of item_id."""
+    """Indexes of all items with a word, about ``INDEX_ITEMS`` in each.  Rarity and length are taken over all
+    items, so scores do not depend on how they are divided."""
     items = (benchmark.where(r"text rlike '[^\\x20\\x09-\\x0D]'")
              .select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct())
-    groups = max(1, -(-items.count() // INDEX_ITEMS))
+    counts = items.mapInArrow(_item_terms, "term string, n long").groupBy("term").agg(F.count("*").alias("items"), F.sum("n").alias("n"),
+                                                                                         F.max("n").alias("longest"))
+    whole = counts.where("term is null").first()
+    groups = parts_for(whole["items"], INDEX_ITEMS) if whole else 0
     for group in range(groups):
-        # a hash spreads the items, so a group has about INDEX_ITEMS rows
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
-        if some:
-            yield Index(sorted(((r.item_id, r.text) for r in some), key=str), match)
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group)  # a hash spreads the items
+        own = some.mapInArrow(_item_terms, "term string, n long").select("term").distinct()
+        holders = {r.term: r["items"] for r in counts.join(own, "term", "left_semi").collect()}
+        rows = sorted(((r.item_id, r.text) for r in some.collect()), key=str)
+        if rows:
+            yield Index(rows, match, Statistics(whole["items"], whole["n"] / whole["items"], whole["longest"], holders))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) -> DataFrame:

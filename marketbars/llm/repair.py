@@ -27,7 +27,7 @@ from .encoding import ENCODED_BYTES, text_encoder
 
 SHARD_IDS = 1 << 19
 #: Pairs seen less often in a shard than this stay as they are.
-LEAST_PAIRS = 24
+LEAST_PAIRS = 12
 ARCHIVE = ("part int, first_id long, doc_ids array<long>, doc_lengths array<long>, first_rule int, "
            "symbols binary, rules binary, rule_lengths binary")
 #: Bits for a position in a shard; 32 more hold the pair while symbols have 16 bits.
@@ -75,7 +75,7 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int,
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - run) % 2 == 0]
         number = which[at]
-        if len(at) * 500 < len(symbols):
+        if not len(at):
             break
         used = np.bincount(number, minlength=len(chosen)) > 0
         both = pairs[starts[chosen[used]]]

@@ -175,6 +175,59 @@ def test_benchmark_items_with_a_changed_word_in_a_short_answer(spark):
     assert found == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_compression_leaves_no_frequent_pair():
+    ids = np.random.default_rng(1).zipf(1.3, 60_000) % 500 + 3
+    symbols, rules = repair.compress(ids, first_rule=1000, end_id=2)
+    pairs = collections.Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist()))
+    runs = {p for p in pairs if p[0] == p[1]}  # places of equal pairs overlap
+    assert max(n for p, n in pairs.items() if p not in runs) < repair.LEAST_PAIRS
+    assert (repair.expand(symbols, rules, repair.rule_lengths(rules, 1000), 1000) == ids).all()
+
+
+def test_pipeline_runs_on_odd_tables(spark, odd):
+    """All stages over nulls, repeated rows and broken keys; packing returns pieces of what is left."""
+    import corpus_pipeline
+    packed = corpus_pipeline.run(spark, odd)
+    documents = {r.doc_id for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id").collect()}
+    rows = packed.select("doc_id", "sequence_id", "length", "sequence_length").collect()
+    filled = collections.Counter()
+    for r in rows:
+        filled[r.sequence_id, r.sequence_length] += r.length
+    assert 100 < len({r.doc_id for r in rows}) and {r.doc_id for r in rows} <= documents
+    assert all(n == size for (_, size), n in filled.items())
+
+
+def test_benchmark_search_equals_one_without_pruning(spark, monkeypatch):
+    items = {i: prose(500 + i, 12 + i) + f" mark{i % 3}." for i in range(14)}
+    benchmark = spark.createDataFrame([*items.items(), (1, items[1]), (50, None), (51, " ")], "item_id long, text string")
+    texts = [prose(i, 30) + " " + " ".join(items[i % 14].split()[:4 + i]) + " " + prose(90 + i, 40) for i in range(20)]
+    match = decontamination.Match(threshold=0.85, overlap=0.0)
+    words = {i: [w.strip(",.").lower() for w in t.split()] for i, t in items.items()}
+    mean = np.mean([len(w) for w in words.values()])
+    holders = collections.Counter(w for own in words.values() for w in set(own))
+
+    def weights(own):
+        count = collections.Counter(own)
+        raw = {w: np.log1p((14 - holders[w] + 0.5) / (holders[w] + 0.5)) * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * len(own) / mean))
+               for w, n in count.items()}
+        return {w: x / sum(raw.values()) for w, x in raw.items()}
+
+    step = max(16, *map(len, words.values()))
+    want = {}
+    for doc, text in enumerate(texts):
+        own = [w.strip(",.").lower() for w in text.split()]
+        for i, known in words.items():
+            best = max(sum(x for w, x in weights(known).items() if w in own[at:at + 2 * step]) for at in range(0, len(own), step))
+            if best >= match.threshold:
+                want[doc, i] = pytest.approx(best, rel=1e-6)
+    assert 20 < len(want) < 14 * 20
+    monkeypatch.setattr(decontamination, "ENTRIES", 64)
+    for size in (1 << 15, 4):  # the benchmark as one index, and as several
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        found = decontamination.find_benchmark_items(frame(spark, texts), benchmark, match).collect()
+        assert {(r.doc_id, r.item_id): r.score for r in found} == want
+
+
 def test_cross_entropy_prefers_the_target(spark):
     other = "zinc opal ruby jade onyx agate".split()
     texts = [prose(i, 80) for i in range(30)] + [" ".join(random.Random(i).choices(other, k=80)) for i in range(30)] + [None, ""]
