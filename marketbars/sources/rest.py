@@ -117,8 +117,11 @@ def fetch_responses(requests: DataFrame, transport, max_retries: int = 0,
     """Send every request of ``requests`` from the executors.
 
     ``partitions`` bounds how many requests are in flight at once (one per
-    task), which is how the endpoint's rate limit is respected.
+    task), which is how the endpoint's rate limit is respected.  A request
+    without a multiplier, as the request plan lists them, asks for single periods.
     """
+    if "multiplier" not in requests.columns:
+        requests = requests.withColumn("multiplier", F.lit(1))
     cols = list(REQUEST_COLUMNS) + (["recorded"] if "recorded" in requests.columns else [])
     spread = requests.select(*cols).repartition(partitions, "ticker")
     fetched = spread.mapInPandas(_fetch_partition(transport, max_retries, pause_seconds),

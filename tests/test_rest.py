@@ -38,3 +38,10 @@ def test_key_is_redacted(monkeypatch):
     _, _, status, _, error = transport.call(request, 0)
     assert status is None and error and "made-up-secret-123" not in error
     assert rest.redact("x made-up-secret-123 y", "made-up-secret-123") == "x *** y"
+
+
+def test_the_request_plan_can_be_fetched(spark, small):
+    from marketbars.plans.ingest import request_plan
+    plan = request_plan(spark, small)
+    fetched = rest.fetch_responses(plan, rest.HttpTransport("file:///nonexistent-endpoint"), pause_seconds=0).collect()
+    assert {r.ticker for r in fetched} == {r.ticker for r in plan.collect()} and {r.multiplier for r in fetched} == {1}
