@@ -20,6 +20,8 @@ STATUS_BELOW = "Por debajo del límite"
 
 # Subject of the alert mail.
 DIGEST_SUBJECT = "ALERTA PICOS DE VALORES"
+# Subject of the mail that lists only what changed since the last run.
+CHANGES_SUBJECT = "CAMBIOS EN LAS ALERTAS DE VALORES"
 DIGEST_HEADER = ("event_date", "exchange_symbol", "close_price", "status")
 
 
@@ -46,15 +48,15 @@ def outcome_messages(runs: DataFrame, recipients: DataFrame) -> DataFrame:
         F.concat(body, F.coalesce("reason", F.lit(""))).alias("body"))
 
 
-def threshold_join(batch: DataFrame, thresholds: DataFrame) -> DataFrame:
+def threshold_join(batch: DataFrame, thresholds: DataFrame,
+                   on: tuple[str, ...] = ("exchange_symbol",)) -> DataFrame:
     """Pair each batch bar with every config's bounds for its symbol.
 
-    The thresholds side is one row per (config, symbol) and is broadcast once
-    its row count is checked, so the batch is never shuffled for the join.
+    ``on`` names the columns to match; thresholds that differ from run to run add
+    ``run_date``.  Adaptive execution broadcasts thresholds that it measures as small.
     """
-    th = (thresholds.select(
-        "config_id", "position", "exchange_symbol", "min_price", "max_price"))
-    return batch.join(th, "exchange_symbol", "inner")
+    th = thresholds.select("config_id", "position", *on, "min_price", "max_price")
+    return batch.join(th, list(on), "inner")
 
 
 def flag_alerts(paired: DataFrame, sides: str = "lower") -> DataFrame:
@@ -71,9 +73,9 @@ def flag_alerts(paired: DataFrame, sides: str = "lower") -> DataFrame:
 
 
 def price_alerts(batch: DataFrame, thresholds: DataFrame, sides: str = "lower",
-                 keep: tuple[str, ...] = ()) -> DataFrame:
+                 keep: tuple[str, ...] = (), on: tuple[str, ...] = ("exchange_symbol",)) -> DataFrame:
     """Alert rows ``config_id, event_date, exchange_symbol, close_price, status``."""
-    flagged = flag_alerts(threshold_join(batch, thresholds), sides)
+    flagged = flag_alerts(threshold_join(batch, thresholds, on), sides)
     return flagged.select("config_id", "event_date", "exchange_symbol", "close_price",
                           "status", *keep)
 
@@ -111,7 +113,8 @@ def _price_text(col):
 
 
 def alert_digest(ordered: DataFrame, recipients: DataFrame,
-                 group: tuple[str, ...] = ("run_date", "config_id")) -> DataFrame:
+                 group: tuple[str, ...] = ("run_date", "config_id"),
+                 kind: str = "alert", subject: str = DIGEST_SUBJECT) -> DataFrame:
     """One outbox message per config (and run) that has alerts.
 
     ``ordered`` carries ``alert_rank`` from :func:`alert_order`.  Each alert
@@ -136,6 +139,52 @@ def alert_digest(ordered: DataFrame, recipients: DataFrame,
         F.array_join(F.transform("rows", lambda r: r["html"]), ""),
         F.lit("</tbody></table>"))
     return (gathered.join(recipients.select("config_id", "recipients"), "config_id", "left")
-            .select(*group, F.lit("alert").alias("kind"), "recipients",
-                    F.lit(DIGEST_SUBJECT).alias("subject"), "alert_count",
+            .select(*group, F.lit(kind).alias("kind"), "recipients",
+                    F.lit(subject).alias("subject"), "alert_count",
                     body.alias("body")))
+
+
+def lowest_closes(bars: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """The least close of each group, from the rows whose close is a number; groups without one drop out."""
+    return (bars.where(~is_nan_or_null(F.col("close_price"))).groupBy(*by)
+            .agg(F.min("close_price").alias("close_price")))
+
+
+def alert_changes(batches: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per run: breaches that the run before did not show, and those that a revised close takes back.
+
+    A run without a close for a symbol and date says nothing about them.  Each close meets the
+    one before it ahead of the join with the thresholds, so configs never repeat that sort,
+    and one sort holds only the runs that cover a date.
+    """
+    runs = Window.partitionBy("exchange_symbol", "event_date").orderBy("run_date")
+    closes = lowest_closes(batches, ("exchange_symbol", "event_date", "run_date")).withColumn(
+        "previous_close", F.lag("close_price").over(runs))
+    now = F.col("close_price") <= F.col("min_price")
+    before = F.coalesce(F.col("previous_close") <= F.col("min_price"), F.lit(False))
+    return (threshold_join(closes, thresholds).where(now != before)
+            .select("run_date", "config_id", "exchange_symbol", "event_date",
+                    F.when(now, "new").otherwise("withdrawn").alias("change"),
+                    "close_price", "previous_close", "position"))
+
+
+def breach_episodes(bars: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """When each watched symbol fell to its floor, how long it stayed and when it recovered.
+
+    Days without a close do not end an episode.  All days of one episode have the same number
+    of closes above the floor before them, which identifies it.  A sort holds the days of one
+    symbol, one close each, so the calendar bounds it.
+    """
+    known = bars.where(F.col("exchange_symbol").isNotNull() & F.col("event_date").isNotNull())
+    days = Window.partitionBy("exchange_symbol").orderBy("event_date")
+    closes = lowest_closes(known, ("exchange_symbol", "event_date")).withColumn(
+        "next_date", F.lead("event_date").over(days))
+    above = F.col("close_price") > F.col("min_price")
+    so_far = Window.partitionBy("exchange_symbol", "config_id").orderBy("event_date")
+    return (threshold_join(closes, thresholds.where(F.col("min_price").isNotNull()))
+            .withColumn("recoveries", F.count_if(above).over(so_far)).where(~above)
+            .groupBy("config_id", "exchange_symbol", "recoveries")
+            .agg(F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"),
+                 F.count(F.lit(1)).alias("days"), F.min("close_price").alias("lowest_close"),
+                 F.max(F.struct("event_date", "next_date"))["next_date"].alias("recovered_on"))
+            .drop("recoveries"))

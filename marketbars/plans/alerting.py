@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import alerts as A
+from marketbars.operators import merge as M
 from marketbars.plans.defaults import RUN_DATE
+from marketbars.plans.loads import history
 from marketbars.session import scratch_path
-from marketbars.sinks.tables import overwrite_partitions, replace_partition
+from marketbars.sinks.tables import overwrite_partitions, overwrite_table, replace_partition
 from marketbars.sinks.tables import read_table as read_written
 from marketbars.sources import configs as C
 from marketbars.sources import responses as R
@@ -171,3 +173,22 @@ def run_outcome_messages(spark: SparkSession, folder: str, outbox_path: str | No
     return (read_written(spark, outbox, schema=A.OUTBOX_SCHEMA).where(F.col("kind") == "status")
             .select("run_date", "config_id", "kind", F.when(ended_well, "success").otherwise("failed").alias("status"),
                     "recipients", "subject", "body"))
+
+
+def alert_corrections(spark: SparkSession, folder: str, outbox_path: str | None = None) -> DataFrame:
+    """Run by run, only what changed: breaches not reported yet, and alerts that a revised close takes back.
+
+    One message per run and config with changes goes to an outbox of its own, which each call
+    writes anew for all landed runs, so none is sent twice and none outlives its reason."""
+    changes = A.alert_changes(_batch(spark, folder, None), _thresholds(spark, folder))
+    ordered = A.alert_order(changes.withColumn("status", F.col("change")), group=("run_date", "config_id"))
+    digest = A.alert_digest(ordered, outbox_recipients(spark, folder), kind="correction", subject=A.CHANGES_SUBJECT)
+    overwrite_table(digest, outbox_path or scratch_path(spark, "correction-outbox"), ("run_date",))
+    return changes.drop("position")
+
+
+def breach_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells at or below the floor in the bar target, once all landed runs are in it."""
+    target = M.apply_runs(history(spark, folder), _batch(spark, folder, None))
+    return A.breach_episodes(target, _thresholds(spark, folder)).select(
+        "config_id", "exchange_symbol", "first_date", "last_date", "days", "lowest_close", "recovered_on")

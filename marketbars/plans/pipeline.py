@@ -148,6 +148,23 @@ def backfill_from_responses(spark: SparkSession, folder: str, target_path: str |
     return W.read_target(spark, target)
 
 
+def alerts_as_configured(spark: SparkSession, folder: str, outbox_path: str | None = None) -> DataFrame:
+    """Alerts of every recorded daily run under the configs in force at that run, not under today's.
+
+    One digest per run and config with alerts, to the recipients of that version, goes to an
+    outbox of its own, which each replay writes anew."""
+    responses = read_table(spark, folder, "api_responses")
+    first, last = responses.where(F.col("timespan") == "day").agg(F.min("range_to"), F.max("range_to")).first()
+    parsed = C.parse_configs(read_table(spark, folder, "watch_configs"))
+    thresholds = C.threshold_entries(parsed).drop("entry").join(
+        C.runs_in_force(parsed, F.lit(first).cast("date"), F.lit(last).cast("date")), "config_id")
+    alerts = A.price_alerts(day_run_staging(responses), thresholds, keep=("position", "run_date"),
+                            on=("exchange_symbol", "run_date"))
+    digest = A.alert_digest(A.alert_order(alerts, group=("run_date", "config_id")), C.recipients_line(parsed))
+    overwrite_table(digest, outbox_path or scratch_path(spark, "replay-outbox"), ("run_date",))
+    return alerts.select("run_date", "config_id", "event_date", "exchange_symbol", "close_price", "status")
+
+
 def hourly_target_load(spark: SparkSession, folder: str, target_path: str | None = None,
                        work_root: str | None = None) -> DataFrame:
     """Load every recorded hourly run into the stored hourly target, oldest first.

@@ -50,6 +50,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
      .partitionBy(*partition_by).parquet(path))
 
 
+def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Add files to the table at ``path``; those that it has stay as they are."""
+    _clustered(df, partition_by, True).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
     """Replace one partition of the table at ``path``, also by no rows at all."""
     (df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")

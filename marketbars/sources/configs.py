@@ -10,7 +10,7 @@ order, read with ``json_object_keys`` because VARIANT objects sort their keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.jsontext import is_json_object, parse_json_text
@@ -66,6 +66,24 @@ def latest_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.join(chosen, "config_id", "left_semi")
 
 
+def runs_in_force(parsed: DataFrame, first_run, last_run) -> DataFrame:
+    """``run_date, config_id`` for each daily run from ``first_run`` to ``last_run`` and each name with a version by then.
+
+    A run starts at the midnight after its date and uses the parsable version that is the
+    latest at that time (then the greatest ``config_id``).  A version holds until the next
+    one's first run, so runs are found by spreading each version over its own days.
+    """
+    # a version written at midnight is still in time for the run that starts then
+    first = F.expr("CAST(updated_at - INTERVAL '0.000001' SECOND AS DATE)")
+    of_name = Window.partitionBy("config_name").orderBy("updated_at", "config_id")
+    spans = (parsed.where("is_object").select(
+        "config_id", first.alias("first"), F.date_sub(F.lead(first).over(of_name), 1).alias("last"))
+        .withColumn("first", F.greatest("first", F.lit(first_run)))
+        .withColumn("last", F.least("last", F.lit(last_run))))  # the newest version has no end of its own
+    return (spans.where(F.col("first") <= F.col("last"))
+            .select(F.explode(F.sequence("first", "last")).alias("run_date"), "config_id"))
+
+
 def watchlist_entries(parsed: DataFrame) -> DataFrame:
     """One row per element of ``stocks`` (1-based position); non-strings give null."""
     stocks = F.try_variant_get(F.col("v"), "$.stocks", "array<variant>")
