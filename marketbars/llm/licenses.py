@@ -4,7 +4,7 @@ Texts are compared as lower-case words, so case, line breaks and punctuation do
 count.  A notice of n letters may differ by n // 10 edits.  Split into one piece more
 than that, it must hold one piece unchanged: those pieces are searched exactly, and
 ``regex`` verifies the edits around each of them.  Short words such as "mit", "nc" or
-"3" tell licenses apart and must stand as they are.
+"3" tell licenses apart and must stand as they are; "the" and "of" may be misspelt.
 """
 
 from __future__ import annotations
@@ -32,7 +32,16 @@ NOTICES = {
     "gnu lesser general public license": "lgpl",
     "mozilla public license version 2": "mpl-2",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "gnu affero general public license": "agpl",
+    "eclipse public license version 2": "epl-2",
+    "boost software license version 1": "bsl-1",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission is hereby granted free of charge": "mit",
+    "dedicated to the public domain": "public-domain",
 }
+#: Short words that tell no licenses apart.
+COMMON = {"the", "of", "to", "in", "is", "and", "use"}
 
 
 class Notice:
@@ -40,15 +49,16 @@ class Notice:
         self.phrase, self.label, self.edits = phrase, label, len(phrase) // 10
         cuts = np.linspace(0, len(phrase), self.edits + 2).astype(int).tolist()
         self.seeds = [(a, phrase[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.fixed = {w for w in phrase.split() if len(w) <= 3}
+        self.fixed = {w for w in phrase.split() if len(w) <= 3} - COMMON
         self.pattern = regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(phrase)}){{e<={self.edits}}}(?![^ ])")
 
     def places(self, text: str) -> list[int]:
         """Where the phrase's words stand unchanged in ``text``, overlaps included."""
-        found, at = [], f" {text} ".find(f" {self.phrase} ")
+        padded, wanted = f" {text} ", f" {self.phrase} "
+        found, at = [], padded.find(wanted)
         while at >= 0:
             found.append(at)
-            at = f" {text} ".find(f" {self.phrase} ", at + 1)
+            at = padded.find(wanted, at + 1)
         return found
 
     def near(self, text: str) -> set[tuple[int, int, int]]:
@@ -66,6 +76,15 @@ class Notice:
         return found
 
 
+def word_numbers(text: str, places: set[int]) -> dict[int, int]:
+    """Number of the word at each of ``places``, counted in one pass over the text."""
+    numbers, words, before = {}, 0, 0
+    for at in sorted(places):
+        words, before = words + text.count(" ", before, at), at
+        numbers[at] = words
+    return numbers
+
+
 SCANNED = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
            "labels string, score double, notices array<struct<label:string,first_word:long,n_words:long,edits:int>>")
 _NOTICES = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("edits", pa.int32())]))
@@ -92,9 +111,11 @@ def scan_licenses(docs: DataFrame, exact: Mapping[str, str], notices: Mapping[st
             out = [(0, None, None, "", "", 0.0, [])] * len(texts)
             for i in np.flatnonzero(maybe).tolist():
                 text = words[i].as_py()
-                places = [(text.count(" ", 0, p), n.label) for n in plain for p in n.places(text)]
-                spans = {(text.count(" ", 0, a), text.count(" ", a, b) + 1, edits, n.label, 1 - edits / len(n.phrase))
-                         for n in fuzzy for a, b, edits in n.near(text)}
+                exact_at = [(p, n.label) for n in plain for p in n.places(text)]
+                near_at = [(n, *hit) for n in fuzzy for hit in n.near(text)]
+                word = word_numbers(text, {p for p, _ in exact_at} | {p for _, a, b, _ in near_at for p in (a, b)})
+                places = [(word[p], label) for p, label in exact_at]
+                spans = {(word[a], word[b] - word[a] + 1, edits, n.label, 1 - edits / len(n.phrase)) for n, a, b, edits in near_at}
                 base = {label for _, label in places}
                 labels = base | {s[3] for s in spans}
                 at = [p for p, _ in places]

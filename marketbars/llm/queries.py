@@ -63,8 +63,8 @@ LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan all documents for license notices, exact and misspelt."""
-    return licenses.scan_licenses(_table(spark, folder, "documents"), LICENSE_PHRASES).drop("notices")
+    """Scan all documents for license notices, exact and misspelt, with their places and edits."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"), LICENSE_PHRASES)
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:

@@ -150,6 +150,25 @@ def _spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[np.ndarray,
     return links
 
 
+def _group_links(prints: np.ndarray, key: int, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links among the distinct fingerprints of one key.
+
+    All of them share the key's 16 bits.  The other 48, cut in four, have an equal quarter
+    wherever at most three bits differ; so a large group is compared quarter by quarter,
+    and fingerprints that have nothing else in common never meet.
+    """
+    if len(prints) <= 256 or max_bits > 3:
+        return _spanning_links(prints, max_bits)
+    low, links = np.uint64(16 * (key >> 29)), []
+    rest = prints & ((np.uint64(1) << low) - np.uint64(1)) | (prints >> low >> np.uint64(16)) << low
+    for quarter in range(4):
+        part = rest >> np.uint64(12 * quarter) & np.uint64(0xFFF)
+        order = np.argsort(part, kind="stable")
+        for some in np.split(prints[order], np.flatnonzero(np.diff(part[order])) + 1):
+            links += _spanning_links(some, max_bits)
+    return links
+
+
 def _linked(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Links between fingerprints with the same key; rows come sorted by key."""
     names = ["a", "b"]
@@ -165,7 +184,7 @@ def _linked(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Rec
             near = (np.bitwise_count(a ^ b) <= max_bits) & (a != b) & (filed[at] | filed[at + step])
             found.append((a[near], b[near]))
         for group in np.flatnonzero(sizes > 8):
-            found += _spanning_links(np.unique(prints[starts[group]:starts[group + 1]]), max_bits)
+            found += _group_links(np.unique(prints[starts[group]:starts[group + 1]]), int(keys[starts[group]]), max_bits)
         a, b = (np.concatenate([f[i] for f in found]).view(np.int64) for i in (0, 1))
         if len(a):
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names)

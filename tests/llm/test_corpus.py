@@ -360,3 +360,72 @@ def test_empty_tables(spark):
                    secret_scan.scan_secrets(docs, secret_scan.train_secrets(docs)),
                    toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))):
         assert result.count() == 0
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_misspelt_notices_equal_a_search_of_every_place(spark):
+    draws, phrases, texts = np.random.default_rng(3), list(licenses.NOTICES), []
+    for _ in range(150):  # made-up misspellings, some beyond the allowed edits
+        letters = list(phrases[draws.integers(len(phrases))])
+        for _ in range(draws.integers(5)):
+            at = draws.integers(len(letters))
+            letters[at] = str(draws.choice(["", "x", letters[at] * 2]))
+        texts.append(" ".join(["some words", *"".join(letters).split(), "and more"]))
+    texts += ["under teh mit license", "under the bit license"]
+
+    def labels(text):
+        words, found = text.split(), set()
+        for phrase, label in licenses.NOTICES.items():
+            fixed = {w for w in phrase.split() if len(w) <= 3} - licenses.COMMON
+            for a in range(len(words)):
+                for b in range(a + 1, len(words) + 1):
+                    part = words[a:b]
+                    if fixed <= set(part) and _edits(" ".join(part), phrase) <= len(phrase) // 10:
+                        found.add(label)
+        return ",".join(sorted(found))
+
+    rows = sorted(licenses.scan_licenses(frame(spark, texts), {}).collect(), key=lambda r: r.doc_id)
+    expected = [labels(t) for t in texts]
+    assert [r.labels for r in rows] == expected
+    assert expected[-2:] == ["mit", ""] and 30 < sum(map(bool, expected)) < 150
+
+
+def test_places_of_many_notices_in_one_text(spark):
+    text = "x " + "under the mit license " * 3000
+    row = licenses.scan_licenses(frame(spark, [text]), LICENSE_PHRASES).first()
+    assert (row.n_base, row.first_word, row.last_word) == (3000, 1, 1 + 4 * 2999)
+    assert {(n.first_word, n.n_words) for n in row.notices} == {(1 + 4 * i, 4) for i in range(3000)}
+
+
+@pytest.mark.parametrize("segment", range(4))
+def test_large_groups_of_one_key_keep_all_links(segment):
+    draws = np.random.default_rng(segment)
+    shared = np.uint64(0xFFFF << 16 * segment)
+    prints = draws.integers(0, 2**64, 1500, dtype=np.uint64) | shared
+    free = [b for b in range(64) if b // 16 != segment]
+    for i in range(0, 700):  # likes of other fingerprints, one to four bits away
+        bits = draws.choice(free, 1 + i % 4, replace=False)
+        prints[i] = prints[700 + i] ^ np.uint64(sum(1 << int(b) for b in bits))
+    prints = np.unique(prints)
+
+    def groups(links):
+        parent = {int(p): int(p) for p in prints}
+        def root(x):
+            while parent[x] != x:
+                x = parent[x]
+            return x
+        for a, b in links:
+            for x, y in zip(a.tolist(), b.tolist()):
+                low, high = sorted((root(x), root(y)))
+                parent[high] = low
+        return [root(int(p)) for p in prints]
+
+    assert groups(simhash._group_links(prints, 2 * segment << 28, 3)) == groups(simhash._spanning_links(prints, 3))
