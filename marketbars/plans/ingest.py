@@ -124,18 +124,12 @@ def run_window(spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_D
                                      ("window_from", "window_to", "from_text", "to_text")])
 
 
-def bars_api_scan(spark: SparkSession, folder: str, max_retries: int = 3,
-                  partitions: int = 8) -> DataFrame:
-    """Fetch every recorded daily request again through the executor-side
-    fetcher, replaying the recorded attempts (429s are retried up to
-    ``max_retries`` times), and report what each request finally got."""
-    from marketbars.sources import rest
-    requests = rest.recorded_requests(_responses(spark, folder), max_attempts=max_retries + 1)
-    fetched = rest.fetch_responses(requests, rest.RecordedTransport(), max_retries,
-                                   pause_seconds=0.0, partitions=partitions)
-    outcomes = R.classify(fetched.drop("attempts")).select("response_id", "outcome",
-                                                           "bar_count")
-    return (fetched.join(outcomes, "response_id", "left")
+def bars_api_scan(spark: SparkSession, folder: str, max_retries: int = 3) -> DataFrame:
+    """What each recorded daily request finally got, and after how many attempts, if a
+    rate-limited one is sent again up to ``max_retries`` times."""
+    answers = R.final_answers(_responses(spark, folder, ("day",)), most=max_retries + 1)
+    outcomes = R.classify(answers).select("response_id", "outcome", "bar_count")
+    return (answers.join(outcomes, "response_id")
             .select("ticker", "timespan", "range_from", "range_to", "attempts",
                     "http_status", "outcome", "bar_count"))
 

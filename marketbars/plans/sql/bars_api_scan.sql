@@ -6,16 +6,13 @@ attempts AS (
          count(*) OVER (PARTITION BY ticker, timespan, multiplier, range_from, range_to) AS n
   FROM resp_outcome WHERE timespan = 'day'
 ),
--- calls made: up to the first non-429 answer, at most four; once the recordings
--- run out, further calls get the last recorded answer again
+-- attempts go on to the first answer that is not a 429, at most four in all
 ends AS (
-  SELECT ticker, timespan, multiplier, range_from, range_to, calls, least(calls, n) AS k
-  FROM (SELECT ticker, timespan, multiplier, range_from, range_to, max(n) AS n,
-               least(coalesce(min(k) FILTER (WHERE http_status IS DISTINCT FROM 429),
-                              1000000), 4) AS calls
-        FROM attempts GROUP BY ALL) c
+  SELECT ticker, timespan, multiplier, range_from, range_to,
+         least(coalesce(min(k) FILTER (WHERE http_status IS DISTINCT FROM 429), max(n)), 4) AS k
+  FROM attempts GROUP BY ALL
 )
-SELECT a.ticker, a.timespan, a.range_from, a.range_to, CAST(e.calls AS INTEGER) AS attempts,
+SELECT a.ticker, a.timespan, a.range_from, a.range_to, CAST(e.k AS INTEGER) AS attempts,
        a.http_status, a.outcome,
        CAST(CASE WHEN a.outcome = 'ok' THEN a.n_results ELSE 0 END AS INTEGER) AS bar_count
 FROM ends e JOIN attempts a USING (ticker, timespan, multiplier, range_from, range_to, k)

@@ -11,7 +11,7 @@ parsed rows, not on the raw bodies, so large bodies are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.jsontext import is_json_object, parse_json_text
@@ -133,13 +133,16 @@ def latest_usable_per_request(responses: DataFrame,
                     F.col("latest.requested_at").alias("requested_at")))
 
 
-def final_answers(responses: DataFrame) -> DataFrame:
+def final_answers(responses: DataFrame, most: int | None = None) -> DataFrame:
     """The answer that ends each request, with the number of ``attempts`` up to it.
 
-    Answers are taken by time, then id, until one is not a 429 or none is left.  Only
-    ids, times and status codes are grouped; bodies join back by id."""
+    Answers are taken by time, then id, until one is not a 429, none is left or ``most``
+    are taken.  Only ids, times and status codes are grouped; bodies join back by id."""
     order = F.struct("requested_at", "response_id")
     answers = responses.select(*REQUEST_KEY, order.alias("at"), "http_status").distinct()
+    if most is not None:  # each task keeps its first few answers of a request before the shuffle
+        nth = F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy("at"))
+        answers = answers.withColumn("nth", nth).where(F.col("nth") <= most).drop("nth")
     ended = F.when(~F.col("http_status").eqNullSafe(F.lit(429)), F.col("at"))
     last = answers.groupBy(*REQUEST_KEY).agg(F.coalesce(F.min(ended), F.max("at")).alias("end"))
     taken = (answers.join(last, list(REQUEST_KEY)).where(F.col("at") <= F.col("end"))

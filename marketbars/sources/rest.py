@@ -10,13 +10,8 @@ attempts; zero retries reproduces a single-attempt fetch.  Every other
 failure drops only its own request.  The API key never appears in a column
 and is removed from error text.
 
-Transports:
-
-* ``HttpTransport`` calls ``{base_url}/v2/aggs/ticker/{t}/range/1/{span}/{from}/{to}``
-  with the key read from an environment variable on the executor.
-* ``RecordedTransport`` replays recorded attempts carried on each request row
-  (call *k* returns the *k*-th recorded attempt), so fetch behaviour can be
-  exercised without network access.
+``HttpTransport`` calls ``{base_url}/v2/aggs/ticker/{t}/range/1/{span}/{from}/{to}``
+with the key read from an environment variable on the executor.
 """
 
 from __future__ import annotations
@@ -74,17 +69,6 @@ class HttpTransport:
             return None, requested_at, None, None, redact(repr(exc), key)
 
 
-class RecordedTransport:
-    """Replays the ``recorded`` attempts of a request row in time order."""
-
-    def call(self, request: dict, attempt: int):
-        recorded = request.get("recorded")
-        if recorded is None or len(recorded) == 0:
-            return None, None, None, None, "no recorded response"
-        a = recorded[min(attempt, len(recorded) - 1)]
-        return a["response_id"], a["requested_at"], a["http_status"], a["body"], a["error"]
-
-
 def _fetch_partition(transport, max_retries: int, pause_seconds: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -122,43 +106,8 @@ def fetch_responses(requests: DataFrame, transport, max_retries: int = 0,
     """
     if "multiplier" not in requests.columns:
         requests = requests.withColumn("multiplier", F.lit(1))
-    cols = list(REQUEST_COLUMNS) + (["recorded"] if "recorded" in requests.columns else [])
-    spread = requests.select(*cols).repartition(partitions, "ticker")
+    spread = requests.select(*REQUEST_COLUMNS).repartition(partitions, "ticker")
     fetched = spread.mapInPandas(_fetch_partition(transport, max_retries, pause_seconds),
                                  FETCH_SCHEMA)
     key = F.xxhash64(*[F.col(c) for c in REQUEST_COLUMNS], F.col("requested_at"))
     return fetched.withColumn("response_id", F.coalesce("response_id", key))
-
-
-def recorded_requests(responses: DataFrame, timespans=("day",), max_attempts: int = 4) -> DataFrame:
-    """Distinct requests of a recorded-responses table, each carrying its first
-    ``max_attempts`` recorded attempts in time order for ``RecordedTransport``
-    (a fetch allowing ``max_attempts - 1`` retries never reaches later ones).
-
-    The attempts are picked in ``max_attempts`` rounds of a ``min`` per request,
-    each round above the previous pick and only for requests whose previous
-    pick was a 429 (later attempts are unreachable otherwise); ``min`` combines
-    map-side, so a request recorded any number of times never gathers in one task.
-    """
-    attempt = F.struct("requested_at", "response_id", "http_status", "body", "error")
-    keys = list(REQUEST_COLUMNS)
-    attempts = (responses.where(F.col("timespan").isin(*timespans))
-                .dropDuplicates(["response_id"])
-                .select(*keys, attempt.alias("attempt")))
-    picks, previous = [], None
-    for _ in range(max_attempts):
-        candidates = attempts
-        if previous is not None:
-            after = F.struct("attempt.requested_at", "attempt.response_id") > F.struct(
-                "last.requested_at", "last.response_id")
-            candidates = attempts.join(previous, keys).where(after).drop("last")
-        pick = candidates.groupBy(*keys).agg(F.min("attempt").alias("attempt"))
-        picks.append(pick)
-        # a fetch only calls again after a 429, so later rounds follow those requests
-        previous = (pick.where(F.col("attempt.http_status") == 429)
-                    .withColumnRenamed("attempt", "last"))
-    chosen = picks[0]
-    for pick in picks[1:]:
-        chosen = chosen.unionByName(pick)
-    return (chosen.groupBy(*keys)
-            .agg(F.array_sort(F.collect_list("attempt")).alias("recorded")))
