@@ -40,9 +40,9 @@ def incremental_upsert(spark: SparkSession, folder: str, target_path: str | None
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply landed daily batches onto the bar target as they arrive.
 
-    Landed rows are stored by run, and the target's rows of each touched date as
-    they stood before the stream.  Each micro-batch folds all stored runs of the
-    dates it touches onto those rows, in ascending run order.  So a run may land in
+    Landed rows are stored by event date, and the target's rows of each touched date as
+    they stood before the stream.  Each micro-batch reads only the dates that its runs
+    touch, and folds all stored runs of those onto the rows, in ascending run order.  So a run may land in
     several files, late or after newer runs, and the target is what applying the runs
     in order gives.  Rows that their run already has change nothing, and a replayed
     batch writes the same partitions again.  The audit table has a row for each run;
@@ -50,21 +50,24 @@ def incremental_upsert(spark: SparkSession, folder: str, target_path: str | None
     """
     root = root or scratch_path(spark, "incremental-upsert")
     target = target_from_history(spark, folder, target_path or f"{root}/target")
-    landed, base, audit = f"{root}/landed", f"{root}/base", f"{root}/audit"
+    landed, run_dates, base, audit = f"{root}/landed", f"{root}/run-dates", f"{root}/base", f"{root}/audit"
     columns = [*BAR_COLUMNS, "run_date"]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         runs = batch.select(F.col("run_date").alias("run")).distinct()
         of_runs = F.col("run_date").eqNullSafe(F.col("run"))
         stored = read_written(spark, landed, schema=LANDED_SCHEMA)
-        held = stored.where(F.col("epoch_id") < epoch_id).join(runs, of_runs, "left_semi")
+        held = W.touched_rows(stored.where(F.col("epoch_id") < epoch_id), batch).join(runs, of_runs, "left_semi")
         overwrite_partitions(batch.select(*columns).exceptAll(held.select(*columns))
-                             .withColumn("epoch_id", F.lit(epoch_id)), landed, ("run_date", "epoch_id"))
-        stored = read_written(spark, landed, schema=LANDED_SCHEMA).where(F.col("epoch_id") <= epoch_id)
-        dates = stored.join(runs, of_runs, "left_semi").select("event_date").distinct().persist()
+                             .withColumn("epoch_id", F.lit(epoch_id)), landed, ("event_date", "epoch_id"))
+        overwrite_partitions(batch.select("run_date", "event_date").distinct().withColumn("epoch_id", F.lit(epoch_id)),
+                             run_dates, ("epoch_id",))
+        dates = (read_written(spark, run_dates, schema="run_date DATE, event_date DATE, epoch_id INT")
+                 .where(F.col("epoch_id") <= epoch_id).join(runs, of_runs, "left_semi").select("event_date").distinct().persist())
         if not dates.isEmpty():
             _keep_base(spark, target, dates, base, epoch_id)
             before = W.touched_rows(read_written(spark, base, BAR_COLUMNS, schema=BAR_SCHEMA), dates)
+            stored = read_written(spark, landed, schema=LANDED_SCHEMA).where(F.col("epoch_id") <= epoch_id)
             staging = W.touched_rows(stored.select(*columns), dates)
             plan = M.plan_runs(before, staging)
             overwrite_partitions(M.apply_runs(before, staging, plan=plan).select(*BAR_COLUMNS), target, ("event_date",))

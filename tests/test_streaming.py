@@ -1,10 +1,13 @@
 """Streaming jobs resume after a stop without skipping or repeating input."""
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
+from marketbars.operators import merge
 from marketbars.plans import loads, trades
+from marketbars.session import local_path
 from marketbars.streaming import alerts as stream_alerts
 from marketbars.streaming import loads as stream_loads
 from marketbars.streaming import responses as stream_responses
@@ -119,6 +122,28 @@ def test_moved_trades_leave_their_old_bars(spark, odd, scratch):
     assert diff_rows(got.collect(), trades.clean_daily_bars(spark, odd).collect()) == ""
 
 
+def test_a_run_reads_no_landed_rows_of_other_dates(spark, small, scratch):
+    """The stored rows of a date that later runs leave alone are made unreadable."""
+    landing, root = f"{scratch}/dates-landing", f"{scratch}/dates"
+    spark.read.parquet(f"{small}/bar_history.parquet").write.parquet(f"{landing}/bar_history.parquet")
+    path, run = f"{landing}/bar_batches.parquet", F.col("run_date")
+    runs = spark.read.parquet(f"{small}/bar_batches.parquet")
+    first, last = runs.agg(F.min("run_date"), F.max("run_date")).first()
+    oldest = runs.where(run == first).agg(F.min("event_date")).first()[0]
+    assert runs.where((run == last) & (F.col("event_date") == oldest)).isEmpty()
+    _land(spark, small, landing, "bar_batches", run == first, path)
+    stream_loads.incremental_upsert(spark, landing, root=root)
+    files = list(pathlib.Path(local_path(root)).glob(f"landed/event_date={oldest}/*/part-*.parquet"))
+    for file in files:
+        file.write_bytes(b"no longer a table")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    _land(spark, small, landing, "bar_batches", run == last, path)
+    got = stream_loads.incremental_upsert(spark, landing, root=root)
+    history = spark.read.parquet(f"{small}/bar_history.parquet")
+    want = merge.apply_runs(history, runs.where(run.isin(first, last)))
+    assert files and not diff_rows(got.collect(), want.select(*got.columns).collect())
+
+
 PRINTS = ("trade_id BIGINT, exchange_symbol STRING, ts TIMESTAMP_NTZ, price DOUBLE, size BIGINT, venue STRING, "
           "conditions ARRAY<STRING>, received_at TIMESTAMP_NTZ")
 
