@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -10,7 +12,7 @@ from marketbars.operators import bars as B
 from marketbars.operators import merge as M
 from marketbars.plans.defaults import LOAD_TIME
 from marketbars.plans.loads import AUDIT_COLUMNS, target_from_history
-from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA
+from marketbars.schema import BAR_COLUMNS, BAR_SCHEMA, MEASURES
 from marketbars.session import scratch_path
 from marketbars.sinks import warehouse as W
 from marketbars.sinks.tables import overwrite_partitions
@@ -21,6 +23,9 @@ from marketbars.streaming.prints import keep_summary_current
 
 LANDED_SCHEMA = StructType([*BAR_SCHEMA.fields, StructField("run_date", DateType()),
                             StructField("epoch_id", IntegerType())])
+PERIOD_SCHEMA = ("exchange_symbol STRING, event_date DATE, period_start TIMESTAMP_NTZ, trading_volume BIGINT, "
+                 "volume_weighted_average_price DOUBLE, open_price DOUBLE, close_price DOUBLE, highest_price DOUBLE, "
+                 "lowest_price DOUBLE, number_of_transactions BIGINT, traded_value DOUBLE")
 
 
 def _keep_base(spark: SparkSession, target: str, dates: DataFrame, base: str, epoch_id: int) -> None:
@@ -98,3 +103,20 @@ def streaming_trade_bars(spark: SparkSession, folder: str, load_time: str = LOAD
 
     keep_summary_current(spark, folder, root, bars, roll_up, BAR_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return read_written(spark, bars, BAR_COLUMNS, schema=BAR_SCHEMA)
+
+
+def streaming_bars_by_timespan(spark: SparkSession, folder: str, root: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep minute, hour and day bars current while trade prints stream in.
+
+    Prints are only ever rolled up into minutes.  A late or corrected print has its minute
+    computed again, and the hours and days of that date are combined from stored minutes.
+    Returns the bars of all three tables, told apart by ``timespan``.
+    """
+    root = root or scratch_path(spark, "bars-by-timespan")
+    longer = {f"{root}/{span}": partial(B.combine_bars, timespan=span) for span in ("hour", "day")}
+    keep_summary_current(spark, folder, root, f"{root}/minute", partial(B.partial_bars, timespan="minute"), PERIOD_SCHEMA,
+                         max_files_per_trigger=max_files_per_trigger, timespan="minute", derived=longer)
+    levels = [read_written(spark, f"{root}/{span}", schema=PERIOD_SCHEMA)
+              .select(F.lit(span).alias("timespan"), "exchange_symbol", "period_start", *MEASURES) for span in ("minute", "hour", "day")]
+    return reduce(DataFrame.unionByName, levels)

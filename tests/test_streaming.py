@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.operators import merge
 from marketbars.plans import loads, trades
 from marketbars.session import local_path
+from marketbars.sinks.tables import overwrite_partitions
 from marketbars.streaming import alerts as stream_alerts
 from marketbars.streaming import loads as stream_loads
 from marketbars.streaming import responses as stream_responses
@@ -166,6 +167,27 @@ def test_a_date_whose_only_trade_moves_or_is_voided_has_no_bar(spark, scratch):
         assert sorted(r.event_date.day for r in got.collect()) == dates
 
 
+def test_a_correction_computes_only_its_minute_again(spark, scratch):
+    """A stored minute is altered by hand: what a correction elsewhere in its hour leaves alone keeps the mark."""
+    root = f"{scratch}/levels"
+
+    def later(trade):
+        return *trade[:2], trade[2].replace(minute=10), *trade[3:]
+
+    _land_rows(spark, [_trade(1, 2, 9.0, 2), later(_trade(2, 2, 8.0, 2)), later(_trade(3, 2, 7.0, 2))], scratch)
+    stream_loads.streaming_bars_by_timespan(spark, scratch, root=root)
+    minutes = spark.read.schema(stream_loads.PERIOD_SCHEMA).parquet(f"{root}/minute").collect()
+    marked = [r.asDict() | {"highest_price": 99.0} if r.period_start.minute == 0 else r.asDict() for r in minutes]
+    overwrite_partitions(spark.createDataFrame(marked, stream_loads.PERIOD_SCHEMA),
+                         f"{root}/minute", ("event_date",))
+    _land_rows(spark, [later(_trade(2, 2, 6.0, 3))], scratch)
+    got = stream_loads.streaming_bars_by_timespan(spark, scratch, root=root).collect()
+    assert sorted((r.timespan, r.period_start.minute, r.highest_price, r.lowest_price, r.close_price) for r in got) == [
+        ("day", 0, 99.0, 6.0, 7.0), ("hour", 0, 99.0, 6.0, 7.0), ("minute", 0, 99.0, 9.0, 9.0), ("minute", 10, 7.0, 6.0, 7.0)]
+    _land_rows(spark, [_trade(i, 2, None, 4) for i in (1, 2, 3)], scratch)
+    assert stream_loads.streaming_bars_by_timespan(spark, scratch, root=root).isEmpty()
+
+
 def test_tick_alerts_follow_corrections_in_any_order(spark, scratch):
     doc = '{"stocks": ["AAA"], "thresholds": {"AAA": {"min": 10, "max": 20}}, "send_to": ["a@example.com"]}'  # made up
     first, second, third = ([_trade(1, 2, 9.5, 2), _trade(2, 2, 9.0, 2), _trade(3, 3, 8.0, 3), _trade(4, 3, 1.0, 3, "BBB")],
