@@ -188,6 +188,19 @@ def test_a_correction_computes_only_its_minute_again(spark, scratch):
     assert stream_loads.streaming_bars_by_timespan(spark, scratch, root=root).isEmpty()
 
 
+def test_trades_stay_current_without_streaming_state(spark, scratch):
+    """A trade moves twice and its first print lands again: what counts is the newest print, found among the stored ones."""
+    root = f"{scratch}/stateless"
+    for landed, bars in (([_trade(1, 2, 9.0, 2), _trade(2, 2, 8.0, 2)], [(2, 2)]),
+                         ([_trade(1, 3, 9.0, 3)], [(2, 1), (3, 1)]),
+                         ([_trade(1, 4, 9.0, 4), _trade(3, 3, 7.0, 3)], [(2, 1), (3, 1), (4, 1)]),
+                         ([_trade(1, 2, 9.0, 2)], [(2, 1), (3, 1), (4, 1)])):
+        _land_rows(spark, landed, scratch)
+        got = stream_loads.streaming_trade_bars(spark, scratch, root=root).collect()
+        assert sorted((r.event_date.day, r.number_of_transactions) for r in got) == bars
+    assert not pathlib.Path(local_path(root), "checkpoint", "state").exists()
+
+
 def test_tick_alerts_follow_corrections_in_any_order(spark, scratch):
     doc = '{"stocks": ["AAA"], "thresholds": {"AAA": {"min": 10, "max": 20}}, "send_to": ["a@example.com"]}'  # made up
     first, second, third = ([_trade(1, 2, 9.5, 2), _trade(2, 2, 9.0, 2), _trade(3, 3, 8.0, 3), _trade(4, 3, 1.0, 3, "BBB")],
