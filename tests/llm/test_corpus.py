@@ -308,6 +308,22 @@ def test_secrets_by_rules_and_by_what_they_taught(spark):
     assert all("[secret]" in r.text and "token" not in r.text for r in kept.where("doc_id < 120").collect())
 
 
+def test_secrets_are_learnt_from_all_examples(spark):
+    """Few examples start the network; the rest still teach it, and alike in any order."""
+    pick = random.Random(5)
+    code = lambda mark: mark + "".join(pick.choice("GHJKLMNP23456789") for _ in range(24))  # made up: no credential of anything
+    texts = [f"see token: {code('zq')} now" for _ in range(900)] + [f"see {code('ab')} now" for _ in range(900)]
+    few = secret_scan.Training(examples=40, group=300)
+    model, again = (secret_scan.train_secrets(frame(spark, t), few) for t in (texts, texts[::-1]))
+    start = secret_scan.train_secrets(frame(spark, texts), secret_scan.Training(examples=40, passes=0))
+    fresh = [secret_scan.characters(before + code(mark) + " now", len(before), len(before) + 26)
+             for before, mark in (("see token: ", "zq"), ("see ", "ab")) for _ in range(200)]
+    found, at_first = model.secret(fresh), start.secret(fresh)
+    assert (model.net.weights == again.net.weights).all() and model.threshold == again.threshold
+    assert found[:200].mean() >= 0.9 and found[200:].mean() <= at_first[200:].mean()
+    assert (model.net.weights != start.net.weights).any()
+
+
 def test_secrets_without_a_digit(spark):
     texts = ["see deadbeefdeadbeefdeadbeef now", "a" * 30, "a" * 23]  # made up: no credentials of anything
     model = secret_scan.train_secrets(frame(spark, texts))
