@@ -219,3 +219,15 @@ def test_tick_alerts_follow_corrections_in_any_order(spark, scratch):
         assert seen[-1] == want and (i or seen[:2] == [{(2, 2, 9.0), (3, 1, 8.0)}, {(2, 1, 9.5)}])
         outbox = spark.read.parquet(f"{folder}/stream/outbox").select("config_id", "exchange_symbol", "event_date", "recipients")
         assert outbox.count() == outbox.distinct().count() == 2 and outbox.first().recipients == "a@example.com"
+
+
+def test_tick_alerts_know_trades_that_left_the_watched_symbols(spark, scratch):
+    """The newest print has an unwatched symbol and lands first, so the older one raises no alert; no state is kept."""
+    doc = '{"stocks": ["AAA"], "thresholds": {"AAA": {"min": 10, "max": 20}}, "send_to": ["a@example.com"]}'  # made up
+    spark.createDataFrame([(1, "k", dt.datetime(2024, 1, 1), doc)], "config_id BIGINT, config_name STRING, "
+                          "updated_at TIMESTAMP_NTZ, doc STRING").write.parquet(f"{scratch}/watch_configs.parquet")
+    for landed in ([_trade(1, 2, 9.0, 5, "BBB")], [_trade(1, 2, 9.0, 2), _trade(2, 2, 8.0, 2)]):
+        _land_rows(spark, landed, scratch)
+        got = stream_alerts.streaming_tick_alerts(spark, scratch, root=f"{scratch}/left").collect()
+    assert [(r.breaching_prints, r.lowest_price) for r in got] == [(1, 8.0)]
+    assert not pathlib.Path(local_path(scratch), "left", "checkpoint", "state").exists()
