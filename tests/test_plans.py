@@ -1,5 +1,8 @@
 """Physical plans: broadcasts, partition pruning, column pruning, no Python."""
 
+import datetime as dt
+
+from marketbars.operators.alerts import floor_breaches
 from marketbars.plans import alerting, loads, trades
 
 
@@ -23,3 +26,30 @@ def test_rollup_reads_only_needed_columns_and_no_python(spark, small):
     for python in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert python not in text
     assert "PushedFilters" in text
+
+
+def rows_joined(plan):
+    """Rows that the joins of a plan have returned in all."""
+    children = plan.children()
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
+    return own + sum(rows_joined(children.apply(i)) for i in range(children.size()))
+
+
+def test_floor_breaches_do_not_pair_prints_with_configs(spark):
+    """300 configs watch one symbol with 400 prints: prints are joined with one floor, and each floor still gets its own sums."""
+    start = dt.datetime(2024, 1, 2)
+    prints = spark.createDataFrame([(i, "AAA", start + dt.timedelta(seconds=400 - i), 1.0 + i // 2, 1) for i in range(400)],
+                                   "trade_id BIGINT, exchange_symbol STRING, ts TIMESTAMP_NTZ, price DOUBLE, size BIGINT")
+    floors = spark.createDataFrame([(c, "AAA", c / 2) for c in range(300)],
+                                   "config_id BIGINT, exchange_symbol STRING, min_price DOUBLE")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan that runs is then the plan read below
+    try:
+        breaches = floor_breaches(prints, floors)
+        got = {tuple(r) for r in breaches.collect()}
+        joined = rows_joined(breaches._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # floor c / 2 is reached by the prices 1, 2, ... up to it, with two prints each
+    assert got == {(c, "AAA", start.date(), start + dt.timedelta(seconds=401 - 2 * (c // 2)), 2 * (c // 2), 1.0)
+                   for c in range(2, 300)}
+    assert 0 < joined <= 2 * 400 + 300
