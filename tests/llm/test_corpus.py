@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from marketbars.llm import (chat, cross_entropy, decontamination, divergence, licenses, packing, repair, secret_scan,
                             simhash, toxicity)
 from marketbars.llm.components import connected_components
+from marketbars.llm.encoding import TextEncoder
 from marketbars.llm.queries import LICENSE_PHRASES, tokenizer_file
 from marketbars.session import scratch_path
 
@@ -72,6 +73,20 @@ def test_archive_reads_single_ranges():
         assert (repair.read_range(shard, start, length) == ids[start:start + length]).all()
 
 
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    """Ids equal the tokenizer's own, also beside odd white space, for far fewer calls than there are words."""
+    words = [f"{a}{b}{c}" for a in ("sel", "Über", "12", "(x") for b in ("", "ta", "'s", "\u0120") for c in range(60)]
+    texts = [" ".join(words), " ".join(words[::-1]) + " ", "one\t", "a one\t", " one\u00a0", " ", "", "a\nb c.\n", "x <|endoftext|> y",
+             "two  spaces", "\u3000wide gap", "a b\u0085", " \u0301accent alone"]
+    encoder, asked = TextEncoder(tokenizer_file()), []
+    each = encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda some: asked.extend(some) or each(some))
+    ids, lengths = encoder.encode(pa.array(texts))
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert lengths.tolist() == [len(w) for w in want] and ids.tolist() == sum(want, [])
+    assert len(asked) < len(words) / 8
+
+
 def test_packing_places_every_id_once(spark, odd_docs):
     pieces = packing.pack_documents(odd_docs, tokenizer_file(), size=1024, end_id=0).collect()
     want = collections.Counter((i, len(ids) + 1) for i, ids in encoded(odd_docs))
